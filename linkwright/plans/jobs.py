@@ -211,3 +211,81 @@ def link_all(spark: SparkSession, job: JobSpec, sources: dict[str, DataFrame] |
 
 def rules_of(*specs) -> tuple[RuleSpec, ...]:
     return tuple(specs)
+
+
+# ---------------------------------------------------------------------------
+# Running a whole job: check -> load -> match -> write -> statistics
+# ---------------------------------------------------------------------------
+
+RUN_STATS_SCHEMA = ("comparison string, status string, left_records bigint, right_records bigint, "
+                    "candidates bigint, reduction_pct double, matches bigint, min_score double, "
+                    "avg_score double, max_score double, table_name string, csv_name string, error string")
+
+
+@dataclass
+class JobRun:
+    comparisons: list[Comparison]
+    statuses: list[dict]
+    stats: DataFrame
+    results_dir: str
+
+
+def run_job(spark: SparkSession, job: JobSpec, results_dir: str, *, check=None, shape=None,
+            with_stats: bool = True, **kw) -> JobRun:
+    """Run every comparison of ``job`` and write its results.
+
+    Each non-empty comparison is written as table ``<prefix>_<comparison>``
+    and CSV ``linkage_<comparison>``; empty ones are recorded as
+    SKIPPED_EMPTY and write nothing; a comparison that fails is recorded as
+    FAILED and the others go on (with a single source, an error ends the run).
+    ``shape(comparison, matches, left_df, right_df)`` turns kept pairs into
+    the written rows (default: link / dedup result layout).  A ``run_stats``
+    table with one row per comparison is written next to the results.
+    """
+    from linkwright.operators import stats as st
+    from linkwright.sinks import write_result, write_table
+
+    sources = load_all(spark, job)
+    comps = link_all(spark, job, sources, check=check, **kw)
+    out = job.output
+    statuses, rows = [], []
+    single = len(job.sources) == 1
+    for comp in comps:
+        left = sources[comp.left]
+        right = sources[comp.right] if comp.right else None
+        status = {"comparison": comp.name, "status": "FAILED", "table_name": None, "csv_name": None,
+                  "rows": 0, "table_path": None, "error": comp.error}
+        if comp.error is None:
+            try:
+                if shape is not None:
+                    rows_df = shape(comp, comp.matches, left, right)
+                elif right is None:
+                    rows_df = dedup_result(comp.matches, left, job.rules, comp.left)
+                else:
+                    rows_df = link_result(comp.matches, left, right, job.rules, left_name=comp.left,
+                                          right_name=comp.right)
+                status = write_result(rows_df, out.results_dir or results_dir, comp.name,
+                                      table_prefix=out.table_prefix, save_table=out.save_tables,
+                                      csv=out.export_csv) | {"error": None}
+            except Exception as exc:
+                if single:
+                    raise
+                status["error"] = f"{type(exc).__name__}: {exc}"
+        statuses.append(status)
+        if with_stats:
+            n_left = left.count()
+            n_right = n_left if right is None else right.count()
+            possible = n_left * (n_left - 1) // 2 if right is None else n_left * n_right
+            cands = mins = avgs = maxs = None
+            if comp.error is None:
+                cands = st.candidate_count(left, right, job.index).first()["candidates"]
+                if status["status"] == "OK" and status.get("table_path"):
+                    spread = st.score_spread(spark.read.parquet(status["table_path"])).first()
+                    mins, avgs, maxs = spread["min_score"], spread["avg_score"], spread["max_score"]
+            red = None if not possible or cands is None else 100.0 * (1.0 - cands / possible)
+            rows.append((comp.name, status["status"], n_left, n_right, cands, red, status["rows"],
+                         mins, avgs, maxs, status["table_name"], status["csv_name"], status["error"]))
+    stats_df = spark.createDataFrame(rows, RUN_STATS_SCHEMA)
+    if with_stats:
+        write_table(stats_df, f"{out.results_dir or results_dir}/run_stats")
+    return JobRun(comps, statuses, stats_df, out.results_dir or results_dir)

@@ -47,7 +47,8 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 def write_result(df: DataFrame, results_dir: str, name: str, *, table_prefix: str = "linkage",
                  save_table: bool = True, csv: bool = True, keep_empty: bool = False) -> dict:
-    """Write one named result.
+    """Write one named result: table ``<results_dir>/<prefix>_<name>``, CSV
+    folder ``<results_dir>/csv/linkage_<name>``.
 
     Returns a status dict: status OK / SKIPPED_EMPTY, table_name, csv_name,
     rows, paths.  The CSV name always uses the fixed ``linkage_`` prefix.
@@ -62,7 +63,7 @@ def write_result(df: DataFrame, results_dir: str, name: str, *, table_prefix: st
                 "rows": 0, "table_path": None, "csv_path": None}
     csv_path = None
     if csv:
-        csv_path = f"{results_dir}/{csv_name}"
+        csv_path = f"{results_dir}/csv/{csv_name}"
         export_csv(spark.read.parquet(table_path), csv_path)
     if not save_table:
         _delete_own(spark, table_path)
