@@ -107,6 +107,12 @@ def block_pairs(left: DataFrame, right: DataFrame | None, key: list[str], carry:
                       carry, carry, dedup=dedup, symmetric=dedup, **kw)
 
 
+# Ranks already computed in this session, reused when the same key set is
+# ranked again (e.g. for pairs and then for run statistics).
+_RANK_MEMO: list[tuple[DataFrame, str, DataFrame]] = []
+_RANK_MEMO_SIZE = 64
+
+
 def dense_rank_global(keys: DataFrame, col: str, partitions: int | None = None) -> DataFrame:
     """Number the distinct values of ``col`` 1, 2, 3 ... in sort order.
 
@@ -116,6 +122,16 @@ def dense_rank_global(keys: DataFrame, col: str, partitions: int | None = None)
     partition) turn positions into global ranks.  The sorted frame is
     checkpointed first, so the positions cannot change between the two uses.
     """
+    for seen, seen_col, ranks in _RANK_MEMO:
+        if seen_col == col and seen.sparkSession is keys.sparkSession and seen.sameSemantics(keys):
+            return ranks
+    ranks = _dense_rank(keys, col, partitions)
+    _RANK_MEMO.append((keys, col, ranks))
+    del _RANK_MEMO[:-_RANK_MEMO_SIZE]
+    return ranks
+
+
+def _dense_rank(keys: DataFrame, col: str, partitions: int | None) -> DataFrame:
     spark = keys.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (keys.select(col).where(F.col(col).isNotNull()).distinct()

@@ -223,6 +223,8 @@ def fit_svm(training: DataFrame, features: list[str], label: str = "is_match", *
     from pyspark.ml.feature import VectorAssembler
 
     labelled = training.where(F.col(label).isNotNull()).withColumn("_label", F.col(label).cast("double"))
+    # Every optimiser round re-reads the training rows: materialise them once.
+    labelled = checkpoint(labelled.select(*features, "_label"))
     if labelled.isEmpty():
         raise ValueError("the SVM classifier needs labelled pairs; none were given")
     assembler = VectorAssembler(inputCols=features, outputCol="_features")

@@ -9,18 +9,17 @@ classifier, label and statistics views below.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkwright.operators import stats
 from linkwright.operators.blocking import block_pairs
-from linkwright.operators.compare import score
 from linkwright.plans import jobs
-from linkwright.session import new_work_dir
+from linkwright.session import checkpoint, new_work_dir
 from linkwright.sinks import write_result, write_table
 from linkwright.sources.tables import load_source
-from linkwright.spec import ClassifierSpec, IndexSpec, RuleSpec, SourceSpec
 from linkwright.functions import similarity as sim
+from linkwright.spec import ClassifierSpec, IndexSpec, RuleSpec, SourceSpec
 
 SHOP_COLUMNS = {"id": "user_id", "name": "display_name", "email": "email", "phone": "mobile_phone",
                 "address": "shipping_address"}
@@ -152,11 +151,7 @@ def match_quality_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ranked_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kept pairs (raw total >= 2.8) numbered best first, ties by both ids.
-
-    ``row_number`` over a global order runs in a single task; the kept pairs
-    are few compared with the candidates, and the order must be total.
-    """
+    """Kept pairs (raw total >= 2.8) numbered best first, ties by both ids."""
     cut = ClassifierSpec("threshold", 0.7)
     kept = jobs.apply_classifier(_scored(spark, data_dir, RAW_RULES, prune_to=cut), RAW_RULES, cut)
     kept = _ids(kept).select("shop_id", "crm_id", "total_score")
@@ -171,7 +166,6 @@ def ranked_ids(df: DataFrame, ids: list[str]) -> DataFrame:
     """
     order = [F.col("total_score").desc()] + [F.col(c).asc() for c in ids]
     spark = df.sparkSession
-    from linkwright.session import checkpoint
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = checkpoint(df.repartitionByRange(n, *order).sortWithinPartitions(*order)
                          .withColumn("_mid", F.monotonically_increasing_id()))
@@ -260,3 +254,57 @@ def shop_crm_email_link(spark: SparkSession, data_dir: str) -> DataFrame:
     results_dir = new_work_dir(spark, "ecommerce_crm")
     status = run_email_link(spark, data_dir, results_dir)
     return spark.read.parquet(status["table_path"])
+
+
+# --- SQL statements of the exact results (over tables registered by name) ------------
+
+BLOCK_LINK_PAIRS_SQL = """
+SELECT DISTINCT s.user_id AS shop_id, c.customer_id AS crm_id
+FROM shop_users s JOIN crm_customers c ON s.email = c.email_address
+"""
+
+PHONE_EQUALITY_SQL = """
+SELECT DISTINCT s.user_id AS shop_id, c.customer_id AS crm_id,
+       CAST(CASE WHEN s.mobile_phone = c.phone_number THEN 1.0 ELSE 0.0 END AS DOUBLE) AS feature
+FROM shop_users s JOIN crm_customers c ON s.email = c.email_address
+"""
+
+CANDIDATE_REDUCTION_SQL = """
+WITH shop AS (SELECT DISTINCT * FROM shop_users),
+link AS (SELECT (SELECT count(*) FROM shop) AS n, (SELECT count(*) FROM crm_customers) AS m,
+                (SELECT count(*) FROM (SELECT DISTINCT s.user_id, c.customer_id
+                 FROM shop s JOIN crm_customers c ON s.email = c.email_address)) AS cands),
+dd AS (SELECT (SELECT count(*) FROM crm_customers) AS n,
+              (SELECT count(*) FROM crm_customers a JOIN crm_customers b
+               ON a.full_name = b.full_name AND a.customer_id > b.customer_id) AS cands)
+SELECT 'link' AS pairing, n AS left_records, m AS right_records, cands AS candidates, n * m AS possible_pairs,
+       CASE WHEN n * m > 0 THEN 100.0 * (1 - cands / (n * m)) END AS reduction_pct FROM link
+UNION ALL
+SELECT 'dedup', n, n, cands, n * (n - 1) // 2,
+       CASE WHEN n * (n - 1) // 2 > 0 THEN 100.0 * (1 - cands / (n * (n - 1) // 2)) END FROM dd
+"""
+
+
+# --- incremental runs -------------------------------------------------------------
+
+INCREMENT_COLUMNS = ["shop_id", "crm_id", "total_score"]
+
+
+def link_arrivals(spark: SparkSession, arrivals: DataFrame, data_dir: str) -> DataFrame:
+    """Kept pairs of newly arrived (mapped) shop users against the whole CRM."""
+    from linkwright.streaming.incremental import match_increment
+    crm = load_source(spark, crm_source(data_dir))
+    return _ids(match_increment(arrivals, crm, INDEX, RULES, MATCH_CUT)).select(*INCREMENT_COLUMNS)
+
+
+def add_arrivals(spark: SparkSession, existing_path: str, arrivals: DataFrame, data_dir: str, out_path: str) -> int:
+    """Merge the matches of ``arrivals`` into the result table at
+    ``existing_path``, writing the merged table to ``out_path``."""
+    from linkwright.streaming.incremental import apply_increment
+    existing = spark.read.parquet(existing_path).select(*INCREMENT_COLUMNS)
+    return apply_increment(existing, link_arrivals(spark, arrivals, data_dir), ["shop_id", "crm_id"], out_path)
+
+
+def mapped_shop_rows(df: DataFrame) -> DataFrame:
+    """Raw shop rows -> the link's logical columns, repeats once."""
+    return df.select(*[F.col(p).alias(lg) for lg, p in SHOP_COLUMNS.items()]).dropDuplicates()

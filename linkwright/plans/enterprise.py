@@ -102,7 +102,7 @@ def enterprise_five_source_link(spark: SparkSession, data_dir: str) -> DataFrame
 
 def _lazy_kept(spark: SparkSession, data_dir: str) -> tuple[list[jobs.Comparison], dict[str, DataFrame]]:
     spec = job(data_dir)
-    sources = jobs.load_all(spark, spec)
+    sources = jobs.load_all(spark, spec, materialize=True)
     return jobs.link_all(spark, spec, sources), sources
 
 
@@ -326,3 +326,37 @@ def approx_candidate_volume(spark: SparkSession, data_dir: str) -> DataFrame:
         ).select(F.lit(c_col).alias("crm_column"), F.lit(s_col).alias("shop_column"), "candidates_estimate",
                  F.col("_hot.k").alias("hottest_key")))
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+# --- SQL statements of the exact results (over tables registered by name) ------------
+
+SOURCE_RECORD_COUNTS_SQL = """
+SELECT 'crm_customers' AS source, count(*) AS records FROM crm_customers
+UNION ALL SELECT 'shop_users', count(*) FROM (SELECT DISTINCT * FROM shop_users)
+UNION ALL SELECT 'erp_suppliers', count(*) FROM erp_suppliers
+UNION ALL SELECT 'support_contacts', count(DISTINCT support_customer_id) FROM support_contacts
+UNION ALL SELECT 'finance_accounts', count(*) FROM finance_accounts
+UNION ALL SELECT 'total', (SELECT count(*) FROM crm_customers) + (SELECT count(*) FROM (SELECT DISTINCT * FROM shop_users))
+  + (SELECT count(*) FROM erp_suppliers) + (SELECT count(DISTINCT support_customer_id) FROM support_contacts)
+  + (SELECT count(*) FROM finance_accounts)
+"""
+
+
+def _id_check_sql(table: str, col: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM {table}) WHERE {col} IS NULL) AS null_ids,
+       (SELECT count(*) FROM (SELECT {col} FROM (SELECT DISTINCT * FROM {table}) WHERE {col} IS NOT NULL
+                              GROUP BY {col} HAVING count(*) > 1)) AS repeated_ids"""
+
+
+SOURCE_ID_CHECK_SQL = ("SELECT *, null_ids = 0 AND repeated_ids = 0 AS usable FROM ("
+                       + " UNION ALL ".join(_id_check_sql(t, c) for t, c in ID_COLUMNS.items()) + ")")
+
+CANDIDATE_VOLUME_SQL = " UNION ALL ".join(f"""
+SELECT * FROM (
+  SELECT '{c}' AS crm_column, '{s}' AS shop_column, sum(nl * nr) AS candidates_estimate,
+         arg_min(k, struct_pack(p := -(nl * nr), k := k)) AS hottest_key
+  FROM (SELECT {c} AS k, count(*) AS nl FROM crm_customers WHERE {c} IS NOT NULL GROUP BY 1) l
+  JOIN (SELECT {s} AS k, count(*) AS nr FROM (SELECT DISTINCT * FROM shop_users) WHERE {s} IS NOT NULL GROUP BY 1) r
+  USING (k))""" for c, s in VOLUME_OPTIONS)

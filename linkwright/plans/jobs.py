@@ -19,6 +19,7 @@ from linkwright.operators import labels
 from linkwright.operators.blocking import block_pairs, sorted_neighbourhood_pairs
 from linkwright.operators.compare import left_fields, right_fields, score
 from linkwright.operators.fullpairs import full_pairs
+from linkwright.session import checkpoint
 from linkwright.sources.tables import load_source, require_columns
 from linkwright.spec import ClassifierSpec, IndexSpec, JobSpec, RuleSpec
 
@@ -170,10 +171,21 @@ def comparison_name(left: str, right: str | None) -> str:
     return f"{left}_dedup" if right is None else f"{left}_{right}"
 
 
-def load_all(spark: SparkSession, job: JobSpec) -> dict[str, DataFrame]:
-    """Check every source's columns (schema only), then build lazy scans."""
+def load_all(spark: SparkSession, job: JobSpec, *, materialize: bool = False) -> dict[str, DataFrame]:
+    """Check every source's columns (schema only), then build the scans.
+
+    With ``materialize``, sources that need work beyond a scan (repeated rows
+    collapsed, latest version per id) are computed once and checkpointed to
+    the shared folder, since every comparison reads them again.
+    """
     require_columns(spark, job.sources)
-    return {s.name: load_source(spark, s) for s in job.sources}
+    out = {}
+    for s in job.sources:
+        df = load_source(spark, s)
+        if materialize and (s.distinct_rows or s.latest_by is not None):
+            df = checkpoint(df)
+        out[s.name] = df
+    return out
 
 
 def link_all(spark: SparkSession, job: JobSpec, sources: dict[str, DataFrame] | None = None, *,
@@ -245,8 +257,15 @@ def run_job(spark: SparkSession, job: JobSpec, results_dir: str, *, check=None,
     from linkwright.operators import stats as st
     from linkwright.sinks import write_result, write_table
 
-    sources = load_all(spark, job)
+    sources = load_all(spark, job, materialize=len(job.sources) > 2)
     comps = link_all(spark, job, sources, check=check, **kw)
+    counts: dict[str, int] = {}
+
+    def count(name: str) -> int:
+        if name not in counts:
+            counts[name] = sources[name].count()
+        return counts[name]
+
     out = job.output
     statuses, rows = [], []
     single = len(job.sources) == 1
@@ -273,8 +292,8 @@ def run_job(spark: SparkSession, job: JobSpec, results_dir: str, *, check=None,
                 status["error"] = f"{type(exc).__name__}: {exc}"
         statuses.append(status)
         if with_stats:
-            n_left = left.count()
-            n_right = n_left if right is None else right.count()
+            n_left = count(comp.left)
+            n_right = n_left if right is None else count(comp.right)
             possible = n_left * (n_left - 1) // 2 if right is None else n_left * n_right
             cands = mins = avgs = maxs = None
             if comp.error is None:

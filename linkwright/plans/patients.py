@@ -169,3 +169,20 @@ def patient_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     out = clusters_with_singletons(a.select(F.col("id").alias("node")), edges)
     return out.select(F.col("node").alias("rec_id"), F.col("component").alias("cluster_id"),
                       F.col("size").alias("cluster_size"))
+
+
+# --- SQL statements of the exact results (over tables registered by name) ------------
+
+SURNAME_POSTCODE_PAIRS_SQL = """
+SELECT a.rec_id AS rec_id_1, b.rec_id AS rec_id_2
+FROM patients a JOIN patients b
+  ON a.surname = b.surname AND a.postcode = b.postcode AND a.rec_id > b.rec_id
+"""
+
+BIRTH_DATE_WITHIN_YEAR_SQL = """
+SELECT a.rec_id AS rec_id_1, b.rec_id AS rec_id_2,
+       CAST(CASE WHEN abs(date_diff('day', a.date_of_birth, b.date_of_birth)) <= 365 THEN 1.0 ELSE 0.0 END
+            AS DOUBLE) AS feature
+FROM patients a JOIN patients b
+  ON a.surname = b.surname AND a.postcode = b.postcode AND a.rec_id > b.rec_id
+"""
