@@ -18,6 +18,7 @@ dropped.
 from __future__ import annotations
 
 import math
+import threading
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -111,6 +112,7 @@ def block_pairs(left: DataFrame, right: DataFrame | None, key: list[str], carry:
 # ranked again (e.g. for pairs and then for run statistics).
 _RANK_MEMO: list[tuple[DataFrame, str, DataFrame]] = []
 _RANK_MEMO_SIZE = 64
+_RANK_LOCK = threading.Lock()
 
 
 def dense_rank_global(keys: DataFrame, col: str, partitions: int | None = None) -> DataFrame:
@@ -122,12 +124,15 @@ def dense_rank_global(keys: DataFrame, col: str, partitions: int | None = None)
     partition) turn positions into global ranks.  The sorted frame is
     checkpointed first, so the positions cannot change between the two uses.
     """
-    for seen, seen_col, ranks in _RANK_MEMO:
+    with _RANK_LOCK:
+        memo = list(_RANK_MEMO)
+    for seen, seen_col, ranks in memo:
         if seen_col == col and seen.sparkSession is keys.sparkSession and seen.sameSemantics(keys):
             return ranks
     ranks = _dense_rank(keys, col, partitions)
-    _RANK_MEMO.append((keys, col, ranks))
-    del _RANK_MEMO[:-_RANK_MEMO_SIZE]
+    with _RANK_LOCK:
+        _RANK_MEMO.append((keys, col, ranks))
+        del _RANK_MEMO[:-_RANK_MEMO_SIZE]
     return ranks
 
 

@@ -213,24 +213,40 @@ def apply_kmeans(scored: DataFrame, model: KMeansModel) -> DataFrame:
 # Linear SVM (supervised)
 # ---------------------------------------------------------------------------
 
-def fit_svm(training: DataFrame, features: list[str], label: str = "is_match", **params):
+def fit_svm(training: DataFrame, features: list[str], label: str = "is_match", *, binary: bool = False,
+            **params):
     """Train ``pyspark.ml.classification.LinearSVC`` on labelled pairs.
 
-    Raises ValueError when no labelled pair exists.
+    With 0/1 features (``binary``) the training rows collapse to at most
+    2^(k+1) weighted rows (feature vector, label, count); the weighted hinge
+    loss and the weighted standardisation equal those of the full set, and
+    every optimiser round touches only that tiny table.  Otherwise the
+    training rows are checkpointed once.  Raises ValueError when no labelled
+    pair exists.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LinearSVC
     from pyspark.ml.feature import VectorAssembler
 
     labelled = training.where(F.col(label).isNotNull()).withColumn("_label", F.col(label).cast("double"))
-    # Every optimiser round re-reads the training rows: materialise them once.
-    labelled = checkpoint(labelled.select(*features, "_label"))
-    if labelled.isEmpty():
-        raise ValueError("the SVM classifier needs labelled pairs; none were given")
+    if binary:
+        rows = (labelled.groupBy(*features, "_label").agg(F.count(F.lit(1)).cast("double").alias("_weight"))
+                .collect())
+        if not rows:
+            raise ValueError("the SVM classifier needs labelled pairs; none were given")
+        spark = training.sparkSession
+        data = spark.createDataFrame(
+            [tuple(float(r[f]) for f in features) + (r["_label"], r["_weight"]) for r in rows],
+            ", ".join(f"{f} double" for f in features) + ", _label double, _weight double").coalesce(1)
+        params = {"weightCol": "_weight", **params}
+    else:
+        data = checkpoint(labelled.select(*features, "_label"))
+        if data.isEmpty():
+            raise ValueError("the SVM classifier needs labelled pairs; none were given")
     assembler = VectorAssembler(inputCols=features, outputCol="_features")
     svc = LinearSVC(featuresCol="_features", labelCol="_label", predictionCol="_prediction",
                     rawPredictionCol="_raw", **params)
-    return Pipeline(stages=[assembler, svc]).fit(labelled)
+    return Pipeline(stages=[assembler, svc]).fit(data)
 
 
 def apply_svm(scored: DataFrame, model) -> DataFrame:

@@ -106,8 +106,8 @@ def _lazy_kept(spark: SparkSession, data_dir: str) -> tuple[list[jobs.Comparison
     return jobs.link_all(spark, spec, sources), sources
 
 
-def kept_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    comps, _ = _lazy_kept(spark, data_dir)
+def kept_pairs(spark: SparkSession, data_dir: str, comps: list[jobs.Comparison] | None = None) -> DataFrame:
+    comps = comps if comps is not None else _lazy_kept(spark, data_dir)[0]
     return _union([kept_rows(c, c.matches) for c in comps if c.matches is not None], KEPT_SCHEMA, spark)
 
 
@@ -129,7 +129,7 @@ def report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def comparison_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comparisons run, comparisons with matches, all matches."""
     comps, _ = _lazy_kept(spark, data_dir)
-    kept = kept_pairs(spark, data_dir)
+    kept = kept_pairs(spark, data_dir, comps)
     per = kept.groupBy("comparison").agg(F.count(F.lit(1)).alias("n"))
     return per.agg(F.lit(len(comps)).cast("int").alias("comparisons"),
                    F.count(F.lit(1)).cast("int").alias("non_empty"),
@@ -290,16 +290,17 @@ CARDINALITY_KEYS = {
     "shop_users": ["display_name", "email", "shipping_city", "vat_number"],
     "finance_accounts": ["account_holder", "billing_email", "invoice_city", "fiscal_number"],
 }
-# Relative standard deviation of the HyperLogLog++ sketches.
-CARDINALITY_RSD = 0.01
+# HLL sketch size (log2 of the bucket count): about 0.8% relative error.
+CARDINALITY_LG_K = 14
 
 
 def approx_block_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct values per candidate key, one HyperLogLog++ pass per table."""
+    """Distinct values per candidate key: one pass per table merging HLL
+    sketches (a few kilobytes each), never a shuffle of the values."""
     frames = []
     for t, cols in CARDINALITY_KEYS.items():
         df = spark.read.parquet(f"{data_dir}/{t}.parquet")
-        agg = df.agg(*[F.approx_count_distinct(c, CARDINALITY_RSD).alias(c) for c in cols])
+        agg = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(c, CARDINALITY_LG_K)).alias(c) for c in cols])
         frames.append(agg.select(F.explode(F.array(*[
             F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
                      F.col(c).cast("bigint").alias("distinct_estimate")) for c in cols])).alias("r")).select("r.*"))

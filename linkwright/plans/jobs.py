@@ -9,6 +9,7 @@ joined back to the (far fewer) kept pairs when a result asks for them.
 from __future__ import annotations
 
 import itertools
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,7 +85,7 @@ def apply_classifier(scored: DataFrame, rules, classifier: ClassifierSpec, *,
     if classifier.method == "svm":
         if training is None:
             raise ValueError("the SVM classifier needs labelled pairs (id_l, id_r, is_match); none were given")
-        model = clf.fit_svm(training, names)
+        model = clf.fit_svm(training, names, binary=all(r.binary for r in rules))
         return clf.apply_svm(scored, model).where("is_match").drop("is_match")
     raise ValueError(f"unknown classifier {classifier.method!r}")
 
@@ -167,6 +168,11 @@ class Comparison:
     stats: dict = field(default_factory=dict)
 
 
+# Comparisons planned and written concurrently: each is a modest job, and
+# running several at once keeps the cluster's cores busy.
+PARALLEL_COMPARISONS = 4
+
+
 def comparison_name(left: str, right: str | None) -> str:
     return f"{left}_dedup" if right is None else f"{left}_{right}"
 
@@ -200,25 +206,27 @@ def link_all(spark: SparkSession, job: JobSpec, sources: dict[str, DataFrame] |
     """
     sources = sources if sources is not None else load_all(spark, job)
     names = [s.name for s in job.sources]
-    vetoes = {n: check(n, sources[n]) for n in names} if check else {}
-    out = []
     if len(names) == 1:
         n = names[0]
-        out.append(Comparison(comparison_name(n, None), n, None,
-                              matches=match(sources[n], None, job.index, job.rules, job.classifier, **kw)))
-        return out
-    for a, b in itertools.combinations(names, 2):
-        comp = Comparison(comparison_name(a, b), a, b)
-        problem = vetoes.get(a) or vetoes.get(b)
-        if problem:
-            comp.error = problem
-        else:
+        return [Comparison(comparison_name(n, None), n, None,
+                           matches=match(sources[n], None, job.index, job.rules, job.classifier, **kw))]
+    with ThreadPoolExecutor(max_workers=PARALLEL_COMPARISONS) as pool:
+        vetoes = dict(zip(names, pool.map(lambda n: check(n, sources[n]), names))) if check else {}
+
+        def build(pair):
+            a, b = pair
+            comp = Comparison(comparison_name(a, b), a, b)
+            problem = vetoes.get(a) or vetoes.get(b)
+            if problem:
+                comp.error = problem
+                return comp
             try:
                 comp.matches = match(sources[a], sources[b], job.index, job.rules, job.classifier, **kw)
             except Exception as exc:  # isolate one comparison's failure
                 comp.error = f"{type(exc).__name__}: {exc}"
-        out.append(comp)
-    return out
+            return comp
+
+        return list(pool.map(build, itertools.combinations(names, 2)))
 
 
 def rules_of(*specs) -> tuple[RuleSpec, ...]:
@@ -267,9 +275,12 @@ def run_job(spark: SparkSession, job: JobSpec, results_dir: str, *, check=None,
         return counts[name]
 
     out = job.output
-    statuses, rows = [], []
     single = len(job.sources) == 1
-    for comp in comps:
+    for name in sources:
+        if with_stats:
+            count(name)
+
+    def finish(comp: Comparison):
         left = sources[comp.left]
         right = sources[comp.right] if comp.right else None
         status = {"comparison": comp.name, "status": "FAILED", "table_name": None, "csv_name": None,
@@ -290,7 +301,7 @@ def run_job(spark: SparkSession, job: JobSpec, results_dir: str, *, check=None,
                 if single:
                     raise
                 status["error"] = f"{type(exc).__name__}: {exc}"
-        statuses.append(status)
+        row = None
         if with_stats:
             n_left = count(comp.left)
             n_right = n_left if right is None else count(comp.right)
@@ -302,8 +313,14 @@ def run_job(spark: SparkSession, job: JobSpec, results_dir: str, *, check=None,
                     spread = st.score_spread(spark.read.parquet(status["table_path"])).first()
                     mins, avgs, maxs = spread["min_score"], spread["avg_score"], spread["max_score"]
             red = None if not possible or cands is None else 100.0 * (1.0 - cands / possible)
-            rows.append((comp.name, status["status"], n_left, n_right, cands, red, status["rows"],
-                         mins, avgs, maxs, status["table_name"], status["csv_name"], status["error"]))
+            row = (comp.name, status["status"], n_left, n_right, cands, red, status["rows"],
+                   mins, avgs, maxs, status["table_name"], status["csv_name"], status["error"])
+        return status, row
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_COMPARISONS) as pool:
+        done = list(pool.map(finish, comps))
+    statuses = [d[0] for d in done]
+    rows = [d[1] for d in done if d[1] is not None]
     stats_df = spark.createDataFrame(rows, RUN_STATS_SCHEMA)
     if with_stats:
         write_table(stats_df, f"{out.results_dir or results_dir}/run_stats")

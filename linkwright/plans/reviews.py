@@ -46,7 +46,7 @@ def svm_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a linear SVM on the reviewed pairs, then label every e-mail-blocked
     candidate pair.  Fails with a clear error when there is no labelled pair."""
     training = training_pairs(spark, data_dir)
-    model = clf.fit_svm(training, email_link.FEATURES)
+    model = clf.fit_svm(training, email_link.FEATURES, binary=True)
     scored = email_link._scored(spark, data_dir)
     out = clf.apply_svm(scored, model)
     return out.select(F.col("id_l").alias("shop_id"), F.col("id_r").alias("crm_id"), "is_match", "total_score")
