@@ -47,8 +47,11 @@ def jaro(a: str | None, b: str | None) -> float:
     """Jaro similarity: (m/|a| + m/|b| + (m - t)/m) / 3, 0 when m = 0.
 
     Characters match when equal and at most max(|a|,|b|) // 2 - 1 positions
-    apart, each character used once; t is half the matched characters that
-    are out of order (integer division).
+    apart, each character used once (the first free one in ``b``); t is half
+    the matched characters that are out of order (integer division).  The
+    positions of each character in ``b`` are kept as an integer bit mask, so
+    finding the first free match inside the window is a few integer
+    operations instead of a scan of the window.
     """
     if a is None or b is None:
         return 0.0
@@ -60,23 +63,32 @@ def jaro(a: str | None, b: str | None) -> float:
     reach = max(la, lb) // 2 - 1
     if reach < 0:
         reach = 0
-    b_used = [False] * lb
+    positions: dict[str, int] = {}
+    for j, ch in enumerate(b):
+        positions[ch] = positions.get(ch, 0) | (1 << j)
+    used = 0
     a_matched = []
     for i, ch in enumerate(a):
+        free = positions.get(ch, 0) & ~used
+        if not free:
+            continue
         lo = i - reach if i > reach else 0
-        hi = i + reach + 1
-        if hi > lb:
-            hi = lb
-        for j in range(lo, hi):
-            if not b_used[j] and b[j] == ch:
-                b_used[j] = True
-                a_matched.append(ch)
-                break
+        free &= ((1 << (i + reach + 1)) - 1) & ~((1 << lo) - 1)
+        if free:
+            used |= free & -free
+            a_matched.append(ch)
     m = len(a_matched)
     if m == 0:
         return 0.0
-    b_matched = [b[j] for j in range(lb) if b_used[j]]
-    half_transpositions = sum(1 for x, y in zip(a_matched, b_matched) if x != y) // 2
+    out_of_order = 0
+    k = 0
+    while used:
+        low = used & -used
+        if b[low.bit_length() - 1] != a_matched[k]:
+            out_of_order += 1
+        k += 1
+        used ^= low
+    half_transpositions = out_of_order // 2
     return (m / la + m / lb + (m - half_transpositions) / m) / 3.0
 
 
@@ -208,8 +220,18 @@ def cosine_similarity(a: str | None, b: str | None) -> float:
 # ---------------------------------------------------------------------------
 
 def _vectorise(kernel):
+    """Batch wrapper: each distinct value pair of an Arrow batch is scored once
+    (names, cities and streets repeat a lot across candidate pairs)."""
     def run(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series([kernel(x, y) for x, y in zip(left, right)], dtype="float64")
+        seen: dict = {}
+        out = []
+        for pair in zip(left, right):
+            v = seen.get(pair)
+            if v is None:
+                v = kernel(*pair)
+                seen[pair] = v
+            out.append(v)
+        return pd.Series(out, dtype="float64")
     return run
 
 

@@ -90,6 +90,13 @@ def equi_pairs(left: DataFrame, right: DataFrame, left_keys: list[Column], right
              .withColumn("_sx", F.explode(F.sequence(F.lit(0), F.coalesce("_a", one) - 1)))
              .drop("_a", "_b"))
         keys = keys + ["_sx", "_sy"]
+    # The pair count grows with the square of a block, not with the input
+    # size, so the join must not be collapsed into a few partitions because
+    # its inputs are small: both sides are hash-partitioned on the join keys
+    # into the configured number of partitions, which the join then reuses.
+    n = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    L = L.repartition(n, *keys)
+    R = R.repartition(n, *keys)
     pairs = L.join(R, keys).drop(*keys)
     if dedup:
         pairs = pairs.where(F.col("id_l") > F.col("id_r"))

@@ -16,11 +16,19 @@ is exact for the thresholded result:
   could be one of them, and the two meet in an equi-join on
   (length, segment number, text).
 
-Hot signatures are split by the skew handling of :func:`equi_pairs`.
+Any fixed partition of each string length keeps this exact, so the segment
+boundaries are chosen from the data: positions where every string carries the
+same character (a format prefix such as a country code) carry no information,
+and an even split would make such a segment match nearly every partner.  The
+character entropy of each position is measured once per length (one small
+aggregate) and the boundaries split the total entropy evenly.  Remaining hot
+signatures are split by the skew handling of :func:`equi_pairs`.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +36,8 @@ from linkwright.operators.blocking import equi_pairs
 from linkwright.spec import RuleSpec
 
 _EPS = 1e-9
+# Lengths up to this get entropy-balanced segments; longer ones an even split.
+MAX_PLANNED_LENGTH = 64
 
 
 class NoCoverError(ValueError):
@@ -64,24 +74,86 @@ def _tau(length):
     return F.floor((F.lit(1.0) - F.col("_t")) * length.cast("double") + F.lit(_EPS)).cast("int")
 
 
-def _segments(df: DataFrame, field: str, t: float) -> DataFrame:
+def _tau_py(length: int, t: float) -> int:
+    return int(math.floor((1.0 - t) * length + _EPS))
+
+
+def _balanced_cuts(entropy: list[float], parts: int) -> list[tuple[int, int]]:
+    """(start, length) of ``parts`` contiguous segments of similar entropy."""
+    n = len(entropy)
+    weights = [e + 1e-6 for e in entropy]
+    total = sum(weights)
+    cuts, acc, start = [], 0.0, 0
+    for k in range(1, parts):
+        target = total * k / parts
+        end = start + 1
+        acc += weights[start]
+        # Advance while the segment is short of its share, leaving one
+        # position for each segment still to come.
+        while end < n - (parts - k) and acc + weights[end] <= target:
+            acc += weights[end]
+            end += 1
+        cuts.append((start, end - start))
+        start = end
+    cuts.append((start, n - start))
+    return cuts
+
+
+def segment_plan(values: DataFrame, t: float) -> DataFrame | None:
+    """(_len, _seg, _pos, _slen) for every length up to MAX_PLANNED_LENGTH
+    present in ``values`` (column ``_s``); at most 64 * 64 rows."""
+    spark = values.sparkSession
+    chars = (values.where(F.length("_s").between(1, MAX_PLANNED_LENGTH))
+             .select(F.length("_s").alias("_len"), F.posexplode(F.split("_s", "")).alias("_p", "_c")))
+    counts = chars.groupBy("_len", "_p", "_c").agg(F.count(F.lit(1)).alias("_n"))
+    totals = counts.groupBy("_len", "_p").agg(F.sum("_n").alias("_tot"))
+    ent = (counts.join(totals, ["_len", "_p"])
+           .groupBy("_len", "_p").agg(F.sum(-(F.col("_n") / F.col("_tot")) * F.log2(F.col("_n") / F.col("_tot")))
+                                      .alias("_h")).collect())
+    by_len: dict[int, list[float]] = {}
+    for r in ent:
+        by_len.setdefault(int(r["_len"]), []).append((int(r["_p"]), float(r["_h"])))
+    rows = []
+    for length, hs in by_len.items():
+        hs.sort()
+        entropy = [h for _, h in hs]
+        if len(entropy) != length:
+            continue
+        parts = _tau_py(length, t) + 1
+        for seg, (pos, slen) in enumerate(_balanced_cuts(entropy, parts)):
+            rows.append((length, seg, pos, slen))
+    if not rows:
+        return None
+    return spark.createDataFrame(rows, "_len int, _seg int, _pos int, _slen int")
+
+
+def _with_layout(df: DataFrame, plan: DataFrame | None) -> DataFrame:
+    """Add _pos/_slen for (_len, _seg, _q): planned, else an even split."""
+    base = F.floor(F.col("_len") / F.col("_q")).cast("int")
+    first_long = F.col("_q") - F.pmod(F.col("_len"), F.col("_q"))
+    even_len = base + F.when(F.col("_seg") >= first_long, 1).otherwise(0)
+    even_pos = F.col("_seg") * base + F.greatest(F.lit(0), F.col("_seg") - first_long)
+    if plan is None:
+        return df.withColumn("_pos", even_pos).withColumn("_slen", even_len)
+    joined = df.join(F.broadcast(plan.withColumnRenamed("_pos", "_ppos").withColumnRenamed("_slen", "_pslen")),
+                     ["_len", "_seg"], "left")
+    return (joined.withColumn("_pos", F.coalesce("_ppos", even_pos))
+            .withColumn("_slen", F.coalesce("_pslen", even_len)).drop("_ppos", "_pslen"))
+
+
+def _segments(df: DataFrame, field: str, t: float, plan: DataFrame | None) -> DataFrame:
     """Long side: (id, _len, _seg, _text) for each of the tau + 1 segments."""
     s = F.col(field)
     base = (df.select(F.col("id"), s.alias("_s")).where(F.col("_s").isNotNull())
             .withColumn("_len", F.length("_s")).where(F.col("_len") > 0)
             .withColumn("_t", F.lit(float(t))))
-    q = _tau(F.col("_len")) + 1
-    seg = (base.withColumn("_q", q)
-           .withColumn("_seg", F.explode(F.sequence(F.lit(0), F.col("_q") - 1)))
-           .withColumn("_base", F.floor(F.col("_len") / F.col("_q")).cast("int"))
-           .withColumn("_first_long", F.col("_q") - F.pmod(F.col("_len"), F.col("_q")))
-           .withColumn("_slen", F.col("_base") + F.when(F.col("_seg") >= F.col("_first_long"), 1).otherwise(0))
-           .withColumn("_pos", F.col("_seg") * F.col("_base")
-                       + F.greatest(F.lit(0), F.col("_seg") - F.col("_first_long"))))
+    seg = (base.withColumn("_q", _tau(F.col("_len")) + 1)
+           .withColumn("_seg", F.explode(F.sequence(F.lit(0), F.col("_q") - 1))))
+    seg = _with_layout(seg, plan)
     return seg.select("id", "_len", "_seg", F.substring(F.col("_s"), F.col("_pos") + 1, F.col("_slen")).alias("_text"))
 
 
-def _probes(df: DataFrame, field: str, t: float, strictly_longer: bool) -> DataFrame:
+def _probes(df: DataFrame, field: str, t: float, strictly_longer: bool, plan: DataFrame | None) -> DataFrame:
     """Short side: every substring that could be an unchanged segment of a
     partner of length L >= own length (> with ``strictly_longer``)."""
     s = F.col(field)
@@ -94,12 +166,8 @@ def _probes(df: DataFrame, field: str, t: float, strictly_longer: bool) -> DataF
             .withColumn("_tau", _tau(F.col("_len")))
             .where(F.col("_len") - F.col("_l") <= F.col("_tau")))
     cand = (cand.withColumn("_q", F.col("_tau") + 1)
-            .withColumn("_seg", F.explode(F.sequence(F.lit(0), F.col("_q") - 1)))
-            .withColumn("_base", F.floor(F.col("_len") / F.col("_q")).cast("int"))
-            .withColumn("_first_long", F.col("_q") - F.pmod(F.col("_len"), F.col("_q")))
-            .withColumn("_slen", F.col("_base") + F.when(F.col("_seg") >= F.col("_first_long"), 1).otherwise(0))
-            .withColumn("_pos", F.col("_seg") * F.col("_base")
-                        + F.greatest(F.lit(0), F.col("_seg") - F.col("_first_long"))))
+            .withColumn("_seg", F.explode(F.sequence(F.lit(0), F.col("_q") - 1))))
+    cand = _with_layout(cand, plan)
     # A shift s of the segment needs |s| + |delta - s| <= tau edits, delta = l - L.
     delta = F.col("_l") - F.col("_len")
     s_lo = F.ceil((delta - F.col("_tau")) / F.lit(2.0)).cast("int")
@@ -117,11 +185,13 @@ def levenshtein_candidates(left: DataFrame, right: DataFrame, left_field: str, r
     """(id_l, id_r) of every pair that can reach Levenshtein similarity >= t
     (a superset of them; the exact test comes later)."""
     keys = ["_len", "_seg", "_text"]
+    values = left.select(F.col(left_field).alias("_s")).unionByName(right.select(F.col(right_field).alias("_s")))
+    plan = segment_plan(values.where(F.col("_s").isNotNull()), t)
     # Left string is the longer (or equally long) one.
-    a = equi_pairs(_segments(left, left_field, t), _probes(right, right_field, t, False),
+    a = equi_pairs(_segments(left, left_field, t, plan), _probes(right, right_field, t, False, plan),
                    [F.col(k) for k in keys], [F.col(k) for k in keys], [], [], **kw)
     # Right string is strictly longer.
-    b = equi_pairs(_probes(left, left_field, t, True), _segments(right, right_field, t),
+    b = equi_pairs(_probes(left, left_field, t, True, plan), _segments(right, right_field, t, plan),
                    [F.col(k) for k in keys], [F.col(k) for k in keys], [], [], **kw)
     return a.select("id_l", "id_r").unionByName(b.select("id_l", "id_r"))
 

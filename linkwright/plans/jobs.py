@@ -74,6 +74,9 @@ def apply_classifier(scored: DataFrame, rules, classifier: ClassifierSpec, *,
     cut, strict = classifier_cut(classifier, len(rules))
     if cut is not None:
         return clf.keep_greater(scored, cut) if strict else clf.keep_at_least(scored, cut)
+    # Fitting reads the scores once and applying the model reads them again:
+    # compute them once.
+    scored = checkpoint(scored)
     if classifier.method == "ecm":
         model = clf.fit_ecm(scored, names, max_rounds=classifier.max_rounds or clf.ECM_MAX_ROUNDS,
                             tolerance=classifier.tolerance)

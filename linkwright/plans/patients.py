@@ -17,6 +17,7 @@ from linkwright.operators import classify as clf
 from linkwright.operators.blocking import block_pairs
 from linkwright.operators.clusters import clusters_with_singletons
 from linkwright.plans import jobs
+from linkwright.session import checkpoint
 from linkwright.sources.tables import load_source
 from linkwright.spec import ClassifierSpec, IndexSpec, RuleSpec, SourceSpec
 
@@ -129,8 +130,10 @@ def compare_date(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- unsupervised classifiers ----------------------------------------------
 
 def _link_scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All candidate links with their features, computed once (the model is
+    fitted on them and then applied to them)."""
     a, b = _both(spark, data_dir)
-    return jobs.scored_pairs(a, b, BLOCK_GIVEN_NAME, RULES)
+    return checkpoint(jobs.scored_pairs(a, b, BLOCK_GIVEN_NAME, RULES))
 
 
 FEATURE_NAMES = [r.name for r in RULES]

@@ -19,6 +19,9 @@ def read_raw(spark: SparkSession, spec: SourceSpec) -> DataFrame:
     """The source table as stored (all columns)."""
     if spec.table is not None:
         return spark.read.table(spec.table)
+    if spec.fmt == "csv":
+        # Header row; every column read as text (no type inference pass).
+        return spark.read.option("header", True).csv(spec.path)
     return spark.read.format(spec.fmt).load(spec.path)
 
 
