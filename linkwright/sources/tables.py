@@ -19,10 +19,11 @@ def read_raw(spark: SparkSession, spec: SourceSpec) -> DataFrame:
     """The source table as stored (all columns)."""
     if spec.table is not None:
         return spark.read.table(spec.table)
-    if spec.fmt == "csv":
+    reader = spark.read.format(spec.fmt).options(**spec.options)
+    if spec.fmt == "csv" and "header" not in spec.options:
         # Header row; every column read as text (no type inference pass).
-        return spark.read.option("header", True).csv(spec.path)
-    return spark.read.format(spec.fmt).load(spec.path)
+        reader = reader.option("header", True)
+    return reader.load(spec.path) if spec.path is not None else reader.load()
 
 
 @dataclass(frozen=True)

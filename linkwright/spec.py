@@ -30,6 +30,8 @@ class SourceSpec:
     ``distinct_rows`` collapses exact repeated rows; ``latest_by`` keeps one
     row per id, the one with the greatest value of that physical column.
     ``limit`` keeps the rows with the smallest ids (None or 0: all rows).
+    ``options`` are passed to the Spark reader (e.g. ``url``/``dbtable`` for
+    ``fmt="jdbc"``, where ``path`` may stay empty).
     """
 
     name: str
@@ -37,6 +39,7 @@ class SourceSpec:
     path: str | None = None
     table: str | None = None
     fmt: str = "parquet"
+    options: dict[str, str] = field(default_factory=dict)
     distinct_rows: bool = True
     latest_by: str | None = None
     limit: int | None = None
@@ -48,8 +51,10 @@ class SourceSpec:
             raise SpecError(f"source {self.name!r}: column map is empty")
         if "id" not in self.columns:
             raise SpecError(f"source {self.name!r}: a logical 'id' column is required")
-        if (self.path is None) == (self.table is None):
-            raise SpecError(f"source {self.name!r}: give exactly one of path or table")
+        if self.path is not None and self.table is not None:
+            raise SpecError(f"source {self.name!r}: give either a path or a table, not both")
+        if self.path is None and self.table is None and not self.options:
+            raise SpecError(f"source {self.name!r}: give a path, a table or reader options")
         if self.limit is not None and self.limit < 0:
             raise SpecError(f"source {self.name!r}: limit must be >= 0")
 
