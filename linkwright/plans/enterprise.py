@@ -215,8 +215,9 @@ def golden_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """One merged master record per entity.
 
     For each logical field the value most records of the entity agree on
-    (ties: the value from the earliest source, then the smallest id); the
-    record count, the sources and the member ids come along.
+    (ties: the value from the earliest source, then the smallest id), with
+    the record count and the sources involved.  Every step is an aggregate,
+    so a very large entity is never gathered into one row or task.
     """
     clusters = entity_clusters(spark, data_dir)
     spec = job(data_dir)
@@ -237,12 +238,12 @@ def golden_record(spark: SparkSession, data_dir: str) -> DataFrame:
         votes.append(best)
     base = members.groupBy("entity_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("records"),
-        F.array_sort(F.collect_set("source")).alias("sources"),
-        F.array_sort(F.collect_list(F.concat_ws(":", "source", F.col("id").cast("string")))).alias("members"))
+        # At most one entry per source (five).
+        F.array_sort(F.collect_set("source")).alias("sources"))
     out = base
     for v in votes:
         out = out.join(v, "entity_id", "left")
-    return out.select("entity_id", "records", "sources", *fields, "members")
+    return out.select("entity_id", "records", "sources", *fields)
 
 
 # --- schema and id checks ------------------------------------------------------------

@@ -173,7 +173,7 @@ class Comparison:
 
 # Comparisons planned and written concurrently: each is a modest job, and
 # running several at once keeps the cluster's cores busy.
-PARALLEL_COMPARISONS = 4
+PARALLEL_COMPARISONS = 8
 
 
 def comparison_name(left: str, right: str | None) -> str:

@@ -1,0 +1,128 @@
+"""SQLite tables as a Spark data source (``spark.read.format("sqlite")``).
+
+A Python data source: the driver reads the table's declared columns and its
+rowid range; each partition then opens the file read-only on an executor and
+reads its own rowid range, so a large table is read in parallel.  The file
+must sit on storage every executor can read.
+
+Options: ``table`` (required), ``numPartitions`` (default: one partition per
+``rowsPerPartition`` rows, 1,000,000 by default).  Declared INTEGER columns
+become bigint, REAL/FLOAT/DOUBLE/NUMERIC double, BLOB binary and everything
+else string; values that do not fit their column's type are read as NULL
+(integers, reals) or as their text form (strings).
+"""
+
+from __future__ import annotations
+
+import math
+import sqlite3
+
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.types import BinaryType, DoubleType, LongType, StringType, StructField, StructType
+
+ROWS_PER_PARTITION = 1_000_000
+
+
+def _connect(path: str) -> sqlite3.Connection:
+    return sqlite3.connect(f"file:{path}?mode=ro", uri=True)
+
+
+def _quote(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'
+
+
+def _spark_type(declared: str):
+    d = (declared or "").upper()
+    if "INT" in d:
+        return LongType()
+    if any(k in d for k in ("REAL", "FLOA", "DOUB", "NUMERIC", "DECIMAL")):
+        return DoubleType()
+    if "BLOB" in d:
+        return BinaryType()
+    return StringType()
+
+
+def table_schema(path: str, table: str) -> StructType:
+    with _connect(path) as con:
+        cols = con.execute(f"PRAGMA table_info({_quote(table)})").fetchall()
+    if not cols:
+        raise ValueError(f"table {table!r} not found in {path}")
+    return StructType([StructField(c[1], _spark_type(c[2]), True) for c in cols])
+
+
+class RowidRange(InputPartition):
+    def __init__(self, lo: int | None, hi: int | None):
+        super().__init__((lo, hi))
+        self.lo = lo
+        self.hi = hi
+
+
+def _convert(value, dtype):
+    if value is None:
+        return None
+    if isinstance(dtype, LongType):
+        if isinstance(value, int):
+            return value
+        try:
+            return int(value)
+        except (TypeError, ValueError):
+            return None
+    if isinstance(dtype, DoubleType):
+        try:
+            return float(value)
+        except (TypeError, ValueError):
+            return None
+    if isinstance(dtype, BinaryType):
+        return bytes(value) if isinstance(value, (bytes, bytearray, memoryview)) else str(value).encode()
+    return value if isinstance(value, str) else str(value)
+
+
+class SqliteReader(DataSourceReader):
+    def __init__(self, options: dict, schema: StructType):
+        # Reader options are case-insensitive.
+        opts = {k.lower(): v for k, v in options.items()}
+        self.path = opts["path"]
+        self.table = opts["table"]
+        self.schema = schema
+        self.num_partitions = opts.get("numpartitions")
+        self.rows_per_partition = int(opts.get("rowsperpartition", ROWS_PER_PARTITION))
+
+    def partitions(self):
+        with _connect(self.path) as con:
+            try:
+                lo, hi, n = con.execute(f"SELECT min(rowid), max(rowid), count(*) FROM {_quote(self.table)}").fetchone()
+            except sqlite3.OperationalError:  # a table without rowid: one partition
+                return [RowidRange(None, None)]
+        if not n:
+            return [RowidRange(None, None)]
+        parts = int(self.num_partitions) if self.num_partitions else max(1, math.ceil(n / self.rows_per_partition))
+        step = max(1, math.ceil((hi - lo + 1) / parts))
+        return [RowidRange(start, min(hi, start + step - 1)) for start in range(lo, hi + 1, step)]
+
+    def read(self, partition: RowidRange):
+        cols = ", ".join(_quote(f.name) for f in self.schema.fields)
+        sql = f"SELECT {cols} FROM {_quote(self.table)}"
+        args: tuple = ()
+        if partition.lo is not None:
+            sql += " WHERE rowid BETWEEN ? AND ?"
+            args = (partition.lo, partition.hi)
+        types = [f.dataType for f in self.schema.fields]
+        with _connect(self.path) as con:
+            for row in con.execute(sql, args):
+                yield tuple(_convert(v, t) for v, t in zip(row, types))
+
+
+class SqliteDataSource(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "sqlite"
+
+    def schema(self):
+        return table_schema(self.options["path"], self.options["table"])
+
+    def reader(self, schema: StructType) -> DataSourceReader:
+        return SqliteReader(dict(self.options), schema)
+
+
+def register(spark) -> None:
+    spark.dataSource.register(SqliteDataSource)

@@ -19,6 +19,9 @@ def read_raw(spark: SparkSession, spec: SourceSpec) -> DataFrame:
     """The source table as stored (all columns)."""
     if spec.table is not None:
         return spark.read.table(spec.table)
+    if spec.fmt == "sqlite":
+        from linkwright.sources.sqlite import register
+        register(spark)
     reader = spark.read.format(spec.fmt).options(**spec.options)
     if spec.fmt == "csv" and "header" not in spec.options:
         # Header row; every column read as text (no type inference pass).

@@ -223,36 +223,60 @@ def _rule_from_dict(d: dict[str, Any]) -> RuleSpec:
     )
 
 
-def job_from_dict(d: dict[str, Any], paths: dict[str, str] | None = None) -> JobSpec:
-    """Build a job spec from a nested dict.
+SQLITE_SUFFIXES = (".db", ".sqlite", ".sqlite3")
+
+
+def _source_from_dict(db: dict[str, Any], name: str, paths: dict[str, str]) -> SourceSpec:
+    if "columns" not in db:
+        raise SpecError(f"database entry {name!r} lacks 'columns'")
+    path = paths.get(name, db.get("path"))
+    table = db.get("table")
+    fmt = db.get("format")
+    options = dict(db.get("options", {}))
+    if path is not None and table is not None and (fmt == "sqlite" or str(path).endswith(SQLITE_SUFFIXES)):
+        fmt, options["table"], table = "sqlite", table, None
+    elif path is not None:
+        table = None
+    return SourceSpec(
+        name=name, columns=dict(db["columns"]), path=path, table=table, fmt=fmt or "parquet", options=options,
+        distinct_rows=db.get("distinct_rows", True), latest_by=db.get("latest_by"), limit=db.get("limit"),
+    )
+
 
-    Expected keys: ``databases`` (list of {name, table|path, columns, ...}),
-    ``indexing`` {method, key, window}, ``comparison`` (list of rules),
-    ``classification`` {method, threshold}, ``output``.  A string threshold
-    default of 0.85 applies when a string rule gives none; an explicit None
-    keeps the raw similarity.  ``paths`` may map source names to locations.
+def job_from_dict(d: dict[str, Any], paths: dict[str, str] | None = None) -> JobSpec:
+    """Build a job spec from a nested dict (e.g. a parsed YAML job file).
+
+    Sources: ``databases`` (a list of {name, path, table, columns, ...}) or,
+    for a source-to-target job, ``source_database`` and ``target_database``
+    (named ``source`` and ``target``).  A path to an SQLite file together with
+    a table name reads that table through the ``sqlite`` data source; a path
+    alone is read as parquet (or ``format``); a table alone is a catalog
+    table.  ``indexing``, ``comparison`` and ``classification`` may sit at the
+    top or inside ``recordlinkage_config``.  A string rule without a threshold
+    gets 0.85; an explicit None keeps the raw similarity.  ``paths`` may
+    override source locations by name.
     """
-    for key in ("databases", "indexing", "comparison"):
-        if key not in d:
-            raise SpecError(f"job spec lacks {key!r}")
-    if not d["databases"]:
-        raise SpecError("job spec lists no databases")
     paths = paths or {}
-    sources = []
-    for db in d["databases"]:
-        for key in ("name", "columns"):
-            if key not in db:
-                raise SpecError(f"database entry lacks {key!r}: {db}")
-        sources.append(SourceSpec(
-            name=db["name"], columns=dict(db["columns"]),
-            path=paths.get(db["name"], db.get("path")), table=None if db["name"] in paths else db.get("table"),
-            fmt=db.get("format", "parquet"), distinct_rows=db.get("distinct_rows", True),
-            latest_by=db.get("latest_by"), limit=db.get("limit"),
-        ))
-    ix = d["indexing"]
+    cfg = d.get("recordlinkage_config", d)
+    if "databases" in d:
+        if not d["databases"]:
+            raise SpecError("job spec lists no databases")
+        for db in d["databases"]:
+            if "name" not in db:
+                raise SpecError(f"database entry lacks 'name': {db}")
+        sources = [_source_from_dict(db, db["name"], paths) for db in d["databases"]]
+    elif "source_database" in d and "target_database" in d:
+        sources = [_source_from_dict(d["source_database"], "source", paths),
+                   _source_from_dict(d["target_database"], "target", paths)]
+    else:
+        raise SpecError("job spec needs 'databases' or 'source_database' and 'target_database'")
+    for key in ("indexing", "comparison"):
+        if key not in cfg:
+            raise SpecError(f"job spec lacks {key!r}")
+    ix = cfg["indexing"]
     index = IndexSpec(method=ix.get("method", "block"), key=ix.get("key", ()) or (), window=ix.get("window", 3))
-    rules = [_rule_from_dict(r) for r in d["comparison"]]
-    cl = d.get("classification", {})
+    rules = [_rule_from_dict(r) for r in cfg["comparison"]]
+    cl = cfg.get("classification", {})
     classifier = ClassifierSpec(method=cl.get("method", "threshold"), threshold=cl.get("threshold", 0.7))
     out = d.get("output", {})
     output = OutputSpec(
