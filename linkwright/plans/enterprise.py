@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from linkwright.operators import stats
 from linkwright.operators.clusters import connected_components
 from linkwright.plans import jobs
-from linkwright.session import new_work_dir
+from linkwright.session import checkpoint, new_work_dir
 from linkwright.sources.tables import check_columns, id_check, load_source, source_metadata as _metadata
 from linkwright.spec import ClassifierSpec, IndexSpec, JobSpec, OutputSpec, RuleSpec, SourceSpec
 
@@ -107,8 +107,9 @@ def _lazy_kept(spark: SparkSession, data_dir: str) -> tuple[list[jobs.Comparison
 
 
 def kept_pairs(spark: SparkSession, data_dir: str, comps: list[jobs.Comparison] | None = None) -> DataFrame:
+    """Kept pairs of all comparisons, computed once (they feed several aggregates)."""
     comps = comps if comps is not None else _lazy_kept(spark, data_dir)[0]
-    return _union([kept_rows(c, c.matches) for c in comps if c.matches is not None], KEPT_SCHEMA, spark)
+    return checkpoint(_union([kept_rows(c, c.matches) for c in comps if c.matches is not None], KEPT_SCHEMA, spark))
 
 
 def multi_result_writes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -328,3 +328,17 @@ def run_job(spark: SparkSession, job: JobSpec, results_dir: str, *, check=None,
     if with_stats:
         write_table(stats_df, f"{out.results_dir or results_dir}/run_stats")
     return JobRun(comps, statuses, stats_df, out.results_dir or results_dir)
+
+
+def link(left: DataFrame, right: DataFrame, index: IndexSpec, rules, classifier: ClassifierSpec, *,
+         left_name: str = "source", right_name: str = "target", **kw) -> DataFrame:
+    """Source-to-target link: full result rows (both records, features, labels)."""
+    return link_result(match(left, right, index, rules, classifier, **kw), left, right, rules,
+                       left_name=left_name, right_name=right_name)
+
+
+def dedup(source: DataFrame, index: IndexSpec, rules, classifier: ClassifierSpec, name: str, *,
+          with_records: bool = False, **kw) -> DataFrame:
+    """Deduplication of one source: result rows with ``<name>_id_1 > <name>_id_2``."""
+    return dedup_result(match(source, None, index, rules, classifier, **kw), source, rules, name,
+                        with_records=with_records)

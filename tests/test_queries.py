@@ -134,3 +134,25 @@ def test_enterprise_totals_agree(spark, data_root):
         if w["status"] == "OK":
             assert w["table_name"] == f"enterprise_{name}" and w["csv_name"] == f"linkage_{name}"
     assert kept.where("total_score < 5.6").count() == 0
+
+
+def test_entity_clusters_union_find(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    order = {n: i for i, n in enumerate(enterprise.SOURCE_ORDER)}
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+    for r in enterprise.enterprise_five_source_link(spark, d).collect():
+        left = next(n for n in enterprise.SOURCE_ORDER if r["comparison"].startswith(n + "_"))
+        right = r["comparison"][len(left) + 1:]
+        a, b = find((order[left], r["left_id"])), find((order[right], r["right_id"]))
+        if a != b:
+            parent[max(a, b)] = min(a, b)
+    expect = {n: find(n) for n in list(parent)}
+    got = {(order[r["source"]], r["id"]): r["entity_id"] for r in enterprise.entity_clusters(spark, d).collect()}
+    assert got == {n: f"{enterprise.SOURCE_ORDER[root[0]]}:{root[1]}" for n, root in expect.items()}
