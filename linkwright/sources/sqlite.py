@@ -16,10 +16,15 @@ from __future__ import annotations
 
 import math
 import sqlite3
+import sys
 
+from pyspark import cloudpickle
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import BinaryType, DoubleType, LongType, StringType, StructField, StructType
 
+# The reader runs on executors; ship its code by value like the UDF kernels.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ROWS_PER_PARTITION = 1_000_000
 
 
