@@ -156,3 +156,44 @@ def test_entity_clusters_union_find(spark, data_root):
     expect = {n: find(n) for n in list(parent)}
     got = {(order[r["source"]], r["id"]): r["entity_id"] for r in enterprise.entity_clusters(spark, d).collect()}
     assert got == {n: f"{enterprise.SOURCE_ORDER[root[0]]}:{root[1]}" for n, root in expect.items()}
+
+
+def test_five_source_link_brute_force(spark, data_root):
+    import itertools
+    from collections import defaultdict
+    d = os.path.join(data_root, "sf0.001")
+    con = _duck(d)
+    src = {}
+    for t in enterprise.SOURCE_ORDER:
+        cols = ", ".join(f"{p} AS {lg}" for lg, p in zip(enterprise.LOGICAL, enterprise.PHYSICAL[t]))
+        if t == "support_contacts":
+            q = (f"SELECT {cols} FROM (SELECT * EXCLUDE rn FROM (SELECT *, row_number() OVER "
+                 f"(PARTITION BY support_customer_id ORDER BY updated_at DESC) rn FROM {t}) WHERE rn = 1)")
+        else:
+            q = f"SELECT {'DISTINCT ' if t == 'shop_users' else ''}{cols} FROM {t}"
+        src[t] = con.execute(q).fetchall()
+
+    def total(a, b):
+        return (_eq(a[8], b[8]) + _eq(a[2], b[2]) + (jaro_winkler(a[1], b[1]) >= .85)
+                + (levenshtein_similarity(a[3], b[3]) >= .8) + (levenshtein_similarity(a[4], b[4]) >= .75)
+                + (jaro(a[5], b[5]) >= .9) + _eq(a[6], b[6]) + (jaro_winkler(a[7], b[7]) >= .85))
+
+    expect = set()
+    for x, y in itertools.combinations(enterprise.SOURCE_ORDER, 2):
+        keys = sorted({r[8] for r in src[x] + src[y] if r[8] is not None})
+        rank = {k: i for i, k in enumerate(keys)}
+        by_rank = defaultdict(list)
+        for r in src[y]:
+            if r[8] is not None:
+                by_rank[rank[r[8]]].append(r)
+        for a in src[x]:
+            if a[8] is None:
+                continue
+            for off in (-1, 0, 1):
+                for b in by_rank.get(rank[a[8]] + off, []):
+                    s = total(a, b)
+                    if s >= 5.6:
+                        expect.add((f"{x}_{y}", a[0], b[0], float(s)))
+    got = {(r["comparison"], r["left_id"], r["right_id"], r["total_score"])
+           for r in enterprise.enterprise_five_source_link(spark, d).collect()}
+    assert got == expect
