@@ -197,3 +197,11 @@ def test_five_source_link_brute_force(spark, data_root):
     got = {(r["comparison"], r["left_id"], r["right_id"], r["total_score"])
            for r in enterprise.enterprise_five_source_link(spark, d).collect()}
     assert got == expect
+
+
+def test_key_cardinality_within_tolerance(spark, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    con = _duck(d)
+    for r in enterprise.approx_block_key_cardinality(spark, d).collect():
+        exact = con.execute(f"SELECT count(DISTINCT {r['column_name']}) FROM {r['table_name']}").fetchone()[0]
+        assert abs(r["distinct_estimate"] - exact) <= 0.05 * exact
