@@ -23,7 +23,7 @@ import threading
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkwright.session import checkpoint
+from linkwright.session import checkpoint, shuffle_partitions
 
 PAIRS_PER_TASK = 4_000_000
 MAX_HOT_KEYS = 10_000
@@ -94,7 +94,7 @@ def equi_pairs(left: DataFrame, right: DataFrame, left_keys: list[Column], right
     # size, so the join must not be collapsed into a few partitions because
     # its inputs are small: both sides are hash-partitioned on the join keys
     # into the configured number of partitions, which the join then reuses.
-    n = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = shuffle_partitions(left.sparkSession)
     L = L.repartition(n, *keys)
     R = R.repartition(n, *keys)
     pairs = L.join(R, keys).drop(*keys)
@@ -145,7 +145,7 @@ def dense_rank_global(keys: DataFrame, col: str, partitions: int | None = None)
 
 def _dense_rank(keys: DataFrame, col: str, partitions: int | None) -> DataFrame:
     spark = keys.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or shuffle_partitions(spark)
     ordered = (keys.select(col).where(F.col(col).isNotNull()).distinct()
                .repartitionByRange(n, col).sortWithinPartitions(col)
                .withColumn("_mid", F.monotonically_increasing_id()))

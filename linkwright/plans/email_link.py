@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from linkwright.operators import stats
 from linkwright.operators.blocking import block_pairs
 from linkwright.plans import jobs
-from linkwright.session import checkpoint, new_work_dir
+from linkwright.session import checkpoint, new_work_dir, shuffle_partitions
 from linkwright.sinks import write_result, write_table
 from linkwright.sources.tables import load_source
 from linkwright.functions import similarity as sim
@@ -166,7 +166,7 @@ def ranked_ids(df: DataFrame, ids: list[str]) -> DataFrame:
     """
     order = [F.col("total_score").desc()] + [F.col(c).asc() for c in ids]
     spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = shuffle_partitions(spark)
     ordered = checkpoint(df.repartitionByRange(n, *order).sortWithinPartitions(*order)
                          .withColumn("_mid", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_mid"), 33)

@@ -15,7 +15,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkwright.operators import stats
 from linkwright.operators.clusters import connected_components
 from linkwright.plans import jobs
 from linkwright.session import checkpoint, new_work_dir

@@ -22,6 +22,16 @@ def apply_recommended(spark: SparkSession) -> None:
         spark.conf.set(k, v)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The configured shuffle partition count (the default parallelism when
+    the setting is not a number, e.g. ``auto``)."""
+    value = spark.conf.get("spark.sql.shuffle.partitions", None)
+    try:
+        return max(1, int(value))
+    except (TypeError, ValueError):
+        return max(1, spark.sparkContext.defaultParallelism)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -205,3 +205,22 @@ def test_key_cardinality_within_tolerance(spark, data_root):
     for r in enterprise.approx_block_key_cardinality(spark, d).collect():
         exact = con.execute(f"SELECT count(DISTINCT {r['column_name']}) FROM {r['table_name']}").fetchone()[0]
         assert abs(r["distinct_estimate"] - exact) <= 0.05 * exact
+
+
+def test_dedup_records_layout(spark, data_root):
+    d = os.path.join(data_root, "odd")
+    rows = crm.crm_dedup_records(spark, d)
+    assert rows.columns[:4] == ["crm_customers_id_1", "crm_customers_id_2", "total_score", "confidence"]
+    assert "crm_customers_1_name" in rows.columns and "crm_customers_2_email" in rows.columns
+    pairs = {(r["crm_customers_id_1"], r["crm_customers_id_2"]) for r in rows.collect()}
+    assert pairs == {(r["crm_customers_id_1"], r["crm_customers_id_2"]) for r in crm.crm_dedup(spark, d).collect()}
+    raw = {r["customer_id"]: r["full_name"] for r in spark.read.parquet(f"{d}/crm_customers.parquet").collect()}
+    assert all(raw[r["crm_customers_id_1"]] == r["crm_customers_1_name"] for r in rows.collect())
+
+
+def test_contact_listing_matches_link(spark, data_root):
+    d = os.path.join(data_root, "odd")
+    listing = contacts.contact_match_listing(spark, d).collect()
+    link = contacts.contact_list_link(spark, d).collect()
+    assert {(r["a_id"], r["b_id"]) for r in listing} == {(r["a_id"], r["b_id"]) for r in link}
+    assert all(r["a_name"] is not None and r["b_email"] is not None for r in listing)
