@@ -43,15 +43,20 @@ def stream_shop_crm_link(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_stream_matches(spark, work_dir, STREAM_MATCH_SCHEMA)
 
 
+SUPPORT_KEY = "support_customer_id"
+SUPPORT_ORDER = "updated_at"
+
+
 def run_support_stream(spark: SparkSession, versions_path: str, work_dir: str,
-                       max_files_per_trigger: int | None = None):
+                       max_files_per_trigger: int | None = None, compact_every: int | None = None):
     schema = spark.read.parquet(versions_path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     versions = reader.parquet(stream_path(spark, versions_path))
-    query = start_snapshot_stream(spark, versions, key="support_customer_id", order_col="updated_at",
-                                  work_dir=work_dir)
+    extra = {"compact_every": compact_every} if compact_every is not None else {}
+    query = start_snapshot_stream(spark, versions, key=SUPPORT_KEY, order_col=SUPPORT_ORDER, work_dir=work_dir,
+                                  **extra)
     query.awaitTermination()
     return query
 
@@ -61,7 +66,8 @@ def stream_support_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{data_dir}/support_contacts.parquet"
     work_dir = new_work_dir(spark, "support_stream")
     run_support_stream(spark, path, work_dir)
-    snap = latest_snapshot(spark, work_dir)
+    schema = spark.read.parquet(path).schema
+    snap = latest_snapshot(spark, work_dir, SUPPORT_KEY, SUPPORT_ORDER, schema)
     if snap is None:
         return spark.read.parquet(path).where(F.lit(False))
     return snap

@@ -126,3 +126,20 @@ def test_cover_choice():
     assert choose_cover([exact, jw, lev, RuleSpec("address", "string", "levenshtein", 0.7)], 3.0, False) == [exact, lev]
     with pytest.raises(NoCoverError):
         choose_cover([jw, RuleSpec("city", "string", "jaro", 0.9)], 1.0, False)
+
+
+def test_pruning_and_side_swap_keep_matches(spark, data_root):
+    import os
+    from linkwright.operators.compare import score
+    from linkwright.plans import email_link, jobs
+    d = os.path.join(data_root, "odd")
+    shop, crm = email_link.sources(spark, d)
+    pairs = jobs.candidates(shop, crm, email_link.INDEX, email_link.RULES)
+    pruned = {(r["id_l"], r["id_r"], r["total_score"]) for r in
+              score(pairs, email_link.RULES, min_total=3.0).where("total_score >= 3.0").collect()}
+    full = {(r["id_l"], r["id_r"], r["total_score"]) for r in
+            score(pairs, email_link.RULES).where("total_score >= 3.0").collect()}
+    assert pruned == full
+    swapped = {(r["id_r"], r["id_l"], r["total_score"]) for r in
+               jobs.scored_pairs(crm, shop, email_link.INDEX, email_link.RULES).collect()}
+    assert {p for p in swapped if p[2] >= 3.0} == full

@@ -69,12 +69,16 @@ def test_snapshot_keeps_newest_version(spark, tmp_path):
     for rows in files:
         spark.createDataFrame(rows, VERSIONS_SCHEMA).coalesce(1).write.mode("append").parquet(str(src))
     work = str(tmp_path / "snap")
-    sjobs.run_support_stream(spark, str(src), work, max_files_per_trigger=1)
+    # Compaction after every second batch exercises base + log reads.
+    sjobs.run_support_stream(spark, str(src), work, max_files_per_trigger=1, compact_every=2)
     # A restart with nothing new changes nothing.
-    sjobs.run_support_stream(spark, str(src), work, max_files_per_trigger=1)
+    sjobs.run_support_stream(spark, str(src), work, max_files_per_trigger=1, compact_every=2)
     from linkwright.streaming.snapshot import latest_snapshot
-    snap = {r["support_customer_id"]: r["customer_name"] for r in latest_snapshot(spark, work).collect()}
+    schema = spark.read.parquet(str(src)).schema
+    snap = {r["support_customer_id"]: r["customer_name"]
+            for r in latest_snapshot(spark, work, "support_customer_id", "updated_at", schema).collect()}
     assert snap == {1: "v3", 2: "only", 3: "new"}
+    assert (tmp_path / "snap" / "snapshot" / "base" / "v=2" / "_SUCCESS").exists()
 
 
 def test_incremental_merge_is_idempotent(spark):
