@@ -72,15 +72,15 @@ def score_spread(matches: DataFrame) -> DataFrame:
 
 
 def label_distribution(matches: DataFrame, label: str) -> DataFrame:
-    """Count and percent share of each label value among the matches."""
-    counts = matches.groupBy(label).agg(F.count(F.lit(1)).cast("bigint").alias("matches"))
-    return counts.withColumn(
-        "percent", F.lit(100.0) * F.col("matches") / F.sum("matches").over(_all_rows()))
-
+    """Count and percent share of each label value among the matches.
 
-def _all_rows():
-    from pyspark.sql import Window
-    return Window.partitionBy()
+    The total is a one-row aggregate joined back on a constant key (the
+    per-label table has one row per label value).
+    """
+    counts = matches.groupBy(label).agg(F.count(F.lit(1)).cast("bigint").alias("matches"))
+    total = matches.agg(F.count(F.lit(1)).alias("_total")).withColumn("_one", F.lit(1))
+    return (counts.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
+            .select(label, "matches", (F.lit(100.0) * F.col("matches") / F.col("_total")).alias("percent")))
 
 
 def feature_means(scored: DataFrame, features: list[str]) -> DataFrame:

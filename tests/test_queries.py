@@ -224,3 +224,17 @@ def test_contact_listing_matches_link(spark, data_root):
     link = contacts.contact_list_link(spark, d).collect()
     assert {(r["a_id"], r["b_id"]) for r in listing} == {(r["a_id"], r["b_id"]) for r in link}
     assert all(r["a_name"] is not None and r["b_email"] is not None for r in listing)
+
+
+def test_distributions_follow_the_link(spark, data_root):
+    d = os.path.join(data_root, "odd")
+    rows = email_link.shop_crm_email_link(spark, d).collect()
+    for query, label in ((email_link.quality_distribution, "match_quality"),
+                         (email_link.confidence_distribution, "confidence")):
+        expect = Counter(r[label] for r in rows)
+        got = {r[label]: (r["matches"], r["percent"]) for r in query(spark, d).collect()}
+        assert {k: v[0] for k, v in got.items()} == dict(expect)
+        assert all(abs(v[1] - 100.0 * expect[k] / len(rows)) < 1e-9 for k, v in got.items())
+    summary = email_link.score_summary(spark, d).first()
+    assert summary["matches"] == len(rows)
+    assert summary["min_score"] == min(r["total_score"] for r in rows)
