@@ -172,7 +172,7 @@ def osa_similarity(a: str | None, b: str | None) -> float:
 
 
 def levenshtein_similarity(a: str | None, b: str | None) -> float:
-    """1 - Levenshtein distance / longer length (reference kernel for tests)."""
+    """1 - Levenshtein distance / longer length (plain-Python kernel, used by tests)."""
     if a is None or b is None:
         return 0.0
     la, lb = len(a), len(b)

@@ -1,15 +1,15 @@
-"""Continuous matching of arriving records against a fixed reference table.
+"""Continuous matching of arriving records against a fixed lookup table.
 
 New records are read with Structured Streaming; exact repeats are dropped by
 the streaming de-duplication state, so a copy arriving in a later batch adds
 nothing.  Each micro-batch is matched in ``foreachBatch`` against the
-reference table and its kept pairs are written to the batch's own folder
+lookup table and its kept pairs are written to the batch's own folder
 ``batch=<id>``, replaced if the batch is replayed after a failure; together
 with the checkpoint this gives exactly-once results across restarts.
 
-The reference side is laid out once as an index partitioned by a hash bucket
+The lookup side is laid out once as an index partitioned by a hash bucket
 of the block key, so a micro-batch only reads the buckets its own keys fall
-into instead of scanning (or shuffling) the whole reference table.
+into instead of scanning (or shuffling) the whole lookup table.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from linkwright.plans import jobs
 from linkwright.spec import ClassifierSpec, IndexSpec
 
-# Bucket count of the reference index: about one bucket per input split of
-# the reference table, within these bounds.
+# Bucket count of the lookup index: about one bucket per input split of
+# the lookup table, within these bounds.
 MIN_INDEX_BUCKETS = 8
 MAX_INDEX_BUCKETS = 4096
 
@@ -38,23 +38,23 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def index_buckets(reference: DataFrame) -> int:
-    return max(MIN_INDEX_BUCKETS, min(MAX_INDEX_BUCKETS, reference.rdd.getNumPartitions()))
+def index_buckets(lookup: DataFrame) -> int:
+    return max(MIN_INDEX_BUCKETS, min(MAX_INDEX_BUCKETS, lookup.rdd.getNumPartitions()))
 
 
 def bucket_of(col: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
-def build_key_index(reference: DataFrame, key: str, path: str, buckets: int) -> None:
-    """Write the reference records partitioned by the hash bucket of ``key``;
+def build_key_index(lookup: DataFrame, key: str, path: str, buckets: int) -> None:
+    """Write the lookup records partitioned by the hash bucket of ``key``;
     the bucket count is kept in the folder name ``buckets=<n>``."""
-    (reference.where(F.col(key).isNotNull()).withColumn("_bucket", bucket_of(key, buckets))
+    (lookup.where(F.col(key).isNotNull()).withColumn("_bucket", bucket_of(key, buckets))
      .repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(f"{path}/buckets={buckets}"))
 
 
 def lookup(spark: SparkSession, index_path: str, batch: DataFrame, key: str, buckets: int) -> DataFrame:
-    """The reference rows in the buckets that ``batch``'s keys fall into
+    """The lookup rows in the buckets that ``batch``'s keys fall into
     (partition pruning; the bucket list is at most ``buckets`` long)."""
     touched = [r[0] for r in batch.where(F.col(key).isNotNull()).select(bucket_of(key, buckets)).distinct().collect()]
     ref = spark.read.parquet(f"{index_path}/buckets={buckets}")
@@ -75,24 +75,24 @@ def match_batch_fn(spark: SparkSession, index_path: str, out_dir: str, index: In
     return run
 
 
-def start_link_stream(spark: SparkSession, arriving: DataFrame, reference: DataFrame, *, index: IndexSpec, rules,
+def start_link_stream(spark: SparkSession, arriving: DataFrame, lookup: DataFrame, *, index: IndexSpec, rules,
                       classifier: ClassifierSpec, shape: Callable[[DataFrame], DataFrame], work_dir: str,
                       available_now: bool = True, processing_time: str | None = None):
     """Start the streaming link.
 
     ``arriving`` is a streaming DataFrame of mapped records (logical columns);
-    ``reference`` a batch DataFrame with the same logical columns.  Results go
+    ``lookup`` a batch DataFrame with the same logical columns.  Results go
     to ``<work_dir>/matches``; the stream checkpoint to ``<work_dir>/checkpoint``;
-    the reference index to ``<work_dir>/reference_index`` (built when missing).
+    the lookup index to ``<work_dir>/lookup_index`` (built when missing).
     """
     if index.method != "block" or len(index.key) != 1:
         raise ValueError("the streaming link blocks on one key column")
-    index_path = f"{work_dir}/reference_index"
-    buckets = index_buckets(reference)
+    index_path = f"{work_dir}/lookup_index"
+    buckets = index_buckets(lookup)
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(f"{index_path}/buckets={buckets}/_SUCCESS")
     if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
-        build_key_index(reference, index.key[0], index_path, buckets)
+        build_key_index(lookup, index.key[0], index_path, buckets)
     fn = match_batch_fn(spark, index_path, f"{work_dir}/matches", index, rules, classifier, shape, buckets)
     writer = (arriving.dropDuplicates().writeStream.foreachBatch(fn)
               .option("checkpointLocation", f"{work_dir}/checkpoint"))

@@ -12,7 +12,7 @@ from linkwright.sources.tables import load_source
 from linkwright.spec import (ClassifierSpec, IndexSpec, JobSpec, OutputSpec, RuleSpec, SourceSpec, SpecError,
                              job_from_dict)
 
-# The two small customer lists of the prototype job (made up), with the
+# The two small sample customer lists of the prototype job (fictional people), with the
 # expected matches a-1, b-2 and d-4; c-3 scores one, e and 5 live in
 # different cities.
 LIST_A = """id,name,email,gender,city
