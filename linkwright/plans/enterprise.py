@@ -228,22 +228,22 @@ def golden_record(spark: SparkSession, data_dir: str) -> DataFrame:
             f"{c} {'bigint' if c == 'id' else 'string'}" for c in LOGICAL), spark)
     members = clusters.join(records, ["source", "id"])
     fields = [c for c in LOGICAL if c != "id"]
-    votes = []
-    for f in fields:
-        v = (members.where(F.col(f).isNotNull() & (F.trim(F.col(f)) != ""))
-             .groupBy("entity_id", F.col(f).alias("value"))
+    # One row per (member, field, value): every field is voted on in the same
+    # two aggregations, then pivoted back to one column per field.
+    cells = members.select("entity_id", "_rank", "id", F.explode(F.array(*[
+        F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in fields])).alias("c")).select(
+        "entity_id", "_rank", "id", "c.field", "c.value")
+    votes = (cells.where(F.col("value").isNotNull() & (F.trim(F.col("value")) != ""))
+             .groupBy("entity_id", "field", "value")
              .agg(F.count(F.lit(1)).alias("_n"), F.min(F.struct("_rank", "id")).alias("_first")))
-        best = v.groupBy("entity_id").agg(
-            F.max_by("value", F.struct("_n", F.struct(-F.col("_first._rank"), -F.col("_first.id")))).alias(f))
-        votes.append(best)
+    best = votes.groupBy("entity_id", "field").agg(
+        F.max_by("value", F.struct("_n", F.struct(-F.col("_first._rank"), -F.col("_first.id")))).alias("value"))
+    wide = best.groupBy("entity_id").pivot("field", fields).agg(F.first("value"))
     base = members.groupBy("entity_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("records"),
         # At most one entry per source (five).
         F.array_sort(F.collect_set("source")).alias("sources"))
-    out = base
-    for v in votes:
-        out = out.join(v, "entity_id", "left")
-    return out.select("entity_id", "records", "sources", *fields)
+    return base.join(wide, "entity_id", "left").select("entity_id", "records", "sources", *fields)
 
 
 # --- schema and id checks ------------------------------------------------------------

@@ -232,8 +232,6 @@ def link_all(spark: SparkSession, job: JobSpec, sources: dict[str, DataFrame] |
         return list(pool.map(build, itertools.combinations(names, 2)))
 
 
-def rules_of(*specs) -> tuple[RuleSpec, ...]:
-    return tuple(specs)
 
 
 # ---------------------------------------------------------------------------

@@ -238,3 +238,30 @@ def test_distributions_follow_the_link(spark, data_root):
     summary = email_link.score_summary(spark, d).first()
     assert summary["matches"] == len(rows)
     assert summary["min_score"] == min(r["total_score"] for r in rows)
+
+
+def test_golden_record_majority(spark, data_root):
+    from linkwright.sources.tables import load_source
+    d = os.path.join(data_root, "sf0.001")
+    members = {}
+    for r in enterprise.entity_clusters(spark, d).collect():
+        members.setdefault(r["entity_id"], []).append((r["source"], r["id"]))
+    order = {n: i for i, n in enumerate(enterprise.SOURCE_ORDER)}
+    records = {}
+    for spec in enterprise.job(d).sources:
+        for r in load_source(spark, spec).collect():
+            records[(spec.name, r["id"])] = r
+    got = {r["entity_id"]: r for r in enterprise.golden_record(spark, d).collect()}
+    assert set(got) == set(members)
+    for eid, ms in members.items():
+        assert got[eid]["records"] == len(ms)
+        for field in ("name", "email", "city", "tax_id"):
+            votes = {}
+            for src, rid in ms:
+                v = records[(src, rid)][field]
+                if v is None or not v.strip():
+                    continue
+                n, first = votes.get(v, (0, (9, 0)))
+                votes[v] = (n + 1, min(first, (order[src], rid)))
+            expect = max(votes, key=lambda v: (votes[v][0], -votes[v][1][0], -votes[v][1][1])) if votes else None
+            assert got[eid][field] == expect
