@@ -7,11 +7,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the matching jobs are designed for.  AQE re-plans joins at run time
-# and splits skewed partitions; Arrow moves batches to the pandas UDFs.
+# and splits skewed partitions; Arrow moves batches to the pandas UDFs.  A
+# join side is broadcast only when its measured shuffle output is small
+# (runtime sizes), never on a planning-time estimate from file sizes.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
 }
