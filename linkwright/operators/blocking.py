@@ -145,7 +145,8 @@ def dense_rank_global(keys: DataFrame, col: str, partitions: int | None = None)
 
 def _dense_rank(keys: DataFrame, col: str, partitions: int | None) -> DataFrame:
     spark = keys.sparkSession
-    n = partitions or shuffle_partitions(spark)
+    # Keys are small: the cluster's parallelism gives ample partitions.
+    n = partitions or min(shuffle_partitions(spark), max(1, spark.sparkContext.defaultParallelism))
     ordered = (keys.select(col).where(F.col(col).isNotNull()).distinct()
                .repartitionByRange(n, col).sortWithinPartitions(col)
                .withColumn("_mid", F.monotonically_increasing_id()))
