@@ -63,3 +63,17 @@ def arrow_types(schema: StructType) -> list[tuple[str, pa.DataType]]:
     from pyspark.sql.pandas.types import to_arrow_type
 
     return [(f.name, to_arrow_type(f.dataType)) for f in schema.fields]
+
+
+def identified(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """doc_id, text and ``text_key``, a hash that tells rows of one id (or none) apart."""
+    return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
+                       F.xxhash64(F.col(text_col)).alias("text_key"))
+
+
+def only_rows(docs: DataFrame, chosen: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The rows of ``docs`` named by ``chosen`` (doc_id, text_key), each once, with all their columns."""
+    keyed = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("doc_id"),
+                        F.xxhash64(F.col(text_col)).alias("text_key"))
+    same = keyed["doc_id"].eqNullSafe(chosen["doc_id"]) & (keyed["text_key"] == chosen["text_key"])
+    return keyed.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "text_key"]).select("row.*")

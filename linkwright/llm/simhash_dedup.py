@@ -16,8 +16,8 @@ equi-join on the anchor.  Replicas are about 18 per half, whatever the data.
 
 Only distinct fingerprints are compared, so copies cost nothing and one
 fingerprint has a bounded number of links.  Connected components of the links
-give each document the smallest id it can reach.  Null texts count as empty; a
-component of null ids only has a null id.
+give each document the smallest id it can reach.  Null texts count as empty;
+null ids come last, so only a component of null ids has a null id.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkwright.llm.documents import map_texts, table
+from linkwright.llm.documents import identified, map_texts, only_rows, table
 from linkwright.operators.clusters import connected_components
 from linkwright.session import checkpoint
 
@@ -145,26 +145,28 @@ def links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 
 def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_bits: int = MAX_BITS) -> DataFrame:
-    """One row per row of ``docs``: doc_id, fingerprint (16 hex digits), component_id."""
-    source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    rows = checkpoint(map_texts(source, fingerprints, "fp bigint"))
-    distinct = checkpoint(rows.groupBy("fp").agg(F.min("doc_id").alias("least")))
+    """One row per row of ``docs``: doc_id, fingerprint (16 hex digits),
+    component_id, and whether it is the row that stays of its component."""
+    rows = checkpoint(map_texts(identified(docs, id_col, text_col), fingerprints, "fp bigint", keep=("doc_id", "text_key")))
+    # The least of (null id last, id, text) stays.
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    distinct = checkpoint(rows.groupBy("fp").agg(F.min(rank).alias("least")))
     joined = connected_components(links(distinct, max_bits))
     members = distinct.join(joined.select(F.col("node").alias("fp"), "component"), "fp", "left").select(
         "fp", "least", F.coalesce("component", "fp").alias("component"))
-    least = members.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = members.join(least, "component").select("fp", "component_id")
+    least = members.groupBy("component").agg(F.min("least").alias("stays"))
+    named = members.join(least, "component").select("fp", "stays")
+    kept = F.col("doc_id").eqNullSafe(F.col("stays.doc_id")) & (F.col("text_key") == F.col("stays.text_key"))
     return rows.join(named, "fp").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
+        F.col("stays.doc_id").alias("component_id"), kept.alias("kept"), "text_key")
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of ``docs`` with the smallest id of their group, with all their columns."""
-    groups = near_groups(docs, id_col, text_col, max_bits)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(kept, F.col(id_col).eqNullSafe(F.col("_kept_id")), "left_semi")
+    """One row of each component, with all its columns."""
+    return only_rows(docs, near_groups(docs, id_col, text_col, max_bits).where("kept"), id_col, text_col)
 
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document."""
-    return near_groups(table(spark, folder, "documents"))
+    return near_groups(table(spark, folder, "documents")).drop("text_key")
