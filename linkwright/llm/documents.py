@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,3 +78,30 @@ def only_rows(docs: DataFrame, chosen: DataFrame, id_col: str, text_col: str) ->
                         F.xxhash64(F.col(text_col)).alias("text_key"))
     same = keyed["doc_id"].eqNullSafe(chosen["doc_id"]) & (keyed["text_key"] == chosen["text_key"])
     return keyed.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "text_key"]).select("row.*")
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:
+    """doc_id, text and ``label`` (0 or 1) of at most ``limit`` labelled documents to learn from.
+
+    The rows are those whose ids come first by hash, held-out ones left out.
+    Only their ids and labels are broadcast; the texts stay where they are.
+    """
+    usable = F.col("doc_id").isNotNull() & F.col(label).isNotNull() & ~held_out(F.col("doc_id"))
+    chosen = (labels.where(usable).groupBy("doc_id").agg(F.max(label).cast("int").alias(label))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
+def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2, rounds: int = 30) -> np.ndarray:
+    """Weights of a small logistic regression, the intercept last, by Newton's method."""
+    x = np.column_stack([x, np.ones(len(x))])
+    w = np.zeros(x.shape[1])
+    for _ in range(rounds):
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+        hessian = (x * (p * (1 - p))[:, None]).T @ x + ridge * np.eye(len(w))
+        w += np.linalg.solve(hessian, x.T @ (y - p) - ridge * w)
+    return w
+
+
+def logistic(x: np.ndarray, w: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x @ w[:-1] + w[-1], -30, 30)))
