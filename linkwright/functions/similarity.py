@@ -235,11 +235,13 @@ def _vectorise(kernel):
     return run
 
 
-jaro_udf = F.pandas_udf(_vectorise(jaro), DoubleType())
-jaro_winkler_udf = F.pandas_udf(_vectorise(jaro_winkler), DoubleType())
-osa_udf = F.pandas_udf(_vectorise(osa_similarity), DoubleType())
-qgram_udf = F.pandas_udf(_vectorise(qgram_similarity), DoubleType())
-cosine_udf = F.pandas_udf(_vectorise(cosine_similarity), DoubleType())
+# Marked as non-deterministic so that Spark computes each similarity once: it
+# would else push later filters on the result below it, and compute it there again.
+jaro_udf = F.pandas_udf(_vectorise(jaro), DoubleType()).asNondeterministic()
+jaro_winkler_udf = F.pandas_udf(_vectorise(jaro_winkler), DoubleType()).asNondeterministic()
+osa_udf = F.pandas_udf(_vectorise(osa_similarity), DoubleType()).asNondeterministic()
+qgram_udf = F.pandas_udf(_vectorise(qgram_similarity), DoubleType()).asNondeterministic()
+cosine_udf = F.pandas_udf(_vectorise(cosine_similarity), DoubleType()).asNondeterministic()
 
 
 # ---------------------------------------------------------------------------

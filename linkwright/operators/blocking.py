@@ -9,16 +9,14 @@ hold a large share of all rows.  Hot keys are found with one cheap aggregate
 (per-key counts, combined map-side) and split into an a x b grid of tasks: a
 left row goes to one grid row chosen by a hash of its id and is copied to all
 b columns, a right row likewise.  Every pair still meets exactly once, and no
-task holds more than about ``pairs_per_task`` pairs of one key.  The list of
-hot keys is capped (``max_hot_keys``) before it is broadcast, so its size is
-bounded whatever the data; keys beyond the cap are joined unsplit, never
-dropped.
+task holds more than about ``pairs_per_task`` pairs of one key.  Every such key is
+split; their grid sizes are joined to the rows like any other table, so Spark
+broadcasts them only when their measured size is small.
 """
 
 from __future__ import annotations
 
 import math
-import threading
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +24,6 @@ from pyspark.sql import functions as F
 from linkwright.session import checkpoint, shuffle_partitions
 
 PAIRS_PER_TASK = 4_000_000
-MAX_HOT_KEYS = 10_000
 
 
 def _side(df: DataFrame, prefix: str, key_exprs: list[Column], carry: list[str]) -> DataFrame:
@@ -39,8 +36,7 @@ def _side(df: DataFrame, prefix: str, key_exprs: list[Column], carry: list[str])
     return out
 
 
-def _hot_keys(left: DataFrame, right: DataFrame, nkeys: int, symmetric: bool, pairs_per_task: int,
-              max_hot_keys: int) -> DataFrame:
+def _hot_keys(left: DataFrame, right: DataFrame, nkeys: int, symmetric: bool, pairs_per_task: int) -> DataFrame:
     """Keys whose pair count exceeds the per-task budget, with grid sizes a x b."""
     keys = [f"_k{i}" for i in range(nkeys)]
     lc = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nl"))
@@ -53,8 +49,6 @@ def _hot_keys(left: DataFrame, right: DataFrame, nkeys: int, symmetric: bool, pa
     pairs = F.col("_nl") * F.col("_nr")
     return (
         stats.where(pairs > F.lit(pairs_per_task))
-        .orderBy(pairs.desc())
-        .limit(max_hot_keys)
         .select(
             *keys,
             F.ceil(F.col("_nl") / F.lit(side)).cast("int").alias("_a"),
@@ -65,8 +59,7 @@ def _hot_keys(left: DataFrame, right: DataFrame, nkeys: int, symmetric: bool, pa
 
 def equi_pairs(left: DataFrame, right: DataFrame, left_keys: list[Column], right_keys: list[Column],
                carry_left: list[str], carry_right: list[str], *, dedup: bool = False,
-               pairs_per_task: int = PAIRS_PER_TASK, max_hot_keys: int = MAX_HOT_KEYS,
-               split_hot_keys: bool = True, symmetric: bool = False) -> DataFrame:
+               pairs_per_task: int = PAIRS_PER_TASK, split_hot_keys: bool = True, symmetric: bool = False) -> DataFrame:
     """All (left, right) rows with equal, non-NULL key values.
 
     ``dedup``: left and right are the same table; each unordered pair of
@@ -79,7 +72,7 @@ def equi_pairs(left: DataFrame, right: DataFrame, left_keys: list[Column], right
     R = _side(right, "r", right_keys, carry_right)
     keys = [f"_k{i}" for i in range(len(left_keys))]
     if split_hot_keys:
-        hot = F.broadcast(_hot_keys(L, R, len(keys), symmetric, pairs_per_task, max_hot_keys))
+        hot = _hot_keys(L, R, len(keys), symmetric, pairs_per_task)
         one = F.lit(1)
         L = (L.join(hot, keys, "left")
              .withColumn("_sx", F.pmod(F.xxhash64("id_l"), F.coalesce("_a", one)).cast("int"))
@@ -115,13 +108,6 @@ def block_pairs(left: DataFrame, right: DataFrame | None, key: list[str], carry:
                       carry, carry, dedup=dedup, symmetric=dedup, **kw)
 
 
-# Ranks already computed in this session, reused when the same key set is
-# ranked again (e.g. for pairs and then for run statistics).
-_RANK_MEMO: list[tuple[DataFrame, str, DataFrame]] = []
-_RANK_MEMO_SIZE = 64
-_RANK_LOCK = threading.Lock()
-
-
 def dense_rank_global(keys: DataFrame, col: str, partitions: int | None = None) -> DataFrame:
     """Number the distinct values of ``col`` 1, 2, 3 ... in sort order.
 
@@ -131,19 +117,6 @@ def dense_rank_global(keys: DataFrame, col: str, partitions: int | None = None)
     partition) turn positions into global ranks.  The sorted frame is
     checkpointed first, so the positions cannot change between the two uses.
     """
-    with _RANK_LOCK:
-        memo = list(_RANK_MEMO)
-    for seen, seen_col, ranks in memo:
-        if seen_col == col and seen.sparkSession is keys.sparkSession and seen.sameSemantics(keys):
-            return ranks
-    ranks = _dense_rank(keys, col, partitions)
-    with _RANK_LOCK:
-        _RANK_MEMO.append((keys, col, ranks))
-        del _RANK_MEMO[:-_RANK_MEMO_SIZE]
-    return ranks
-
-
-def _dense_rank(keys: DataFrame, col: str, partitions: int | None) -> DataFrame:
     spark = keys.sparkSession
     # Keys are small: the cluster's parallelism gives ample partitions.
     n = partitions or min(shuffle_partitions(spark), max(1, spark.sparkContext.defaultParallelism))
@@ -165,21 +138,30 @@ def _dense_rank(keys: DataFrame, col: str, partitions: int | None) -> DataFrame:
             .select(col, (local + F.col("_off") + 1).alias("rank")))
 
 
+def neighbour_ranks(left: DataFrame, right: DataFrame | None, key: str, right_key: str | None = None) -> DataFrame:
+    """Common ranks (_key, rank) of both sides' distinct key values."""
+    other = left if right is None else right
+    both = left.select(F.col(key).alias("_key")).unionByName(other.select(F.col(right_key or key).alias("_key")))
+    return dense_rank_global(both, "_key")
+
+
 def sorted_neighbourhood_pairs(left: DataFrame, right: DataFrame | None, key: str, carry: list[str], *,
-                               window: int = 3, right_key: str | None = None, **kw) -> DataFrame:
+                               window: int = 3, right_key: str | None = None, ranks: DataFrame | None = None,
+                               **kw) -> DataFrame:
     """Sorted neighbourhood indexing as an equi-join on ranks.
 
     The distinct non-NULL key values of both sides are ranked together; a
     pair is a candidate when the ranks of its keys differ by at most
     (window - 1) / 2.  Each left row is copied once per offset and joined on
-    rank + offset = rank, which avoids a range (nested loop) join.
+    rank + offset = rank, which avoids a range (nested loop) join.  A caller that
+    needs the ranks again passes its own :func:`neighbour_ranks`.
     """
     half = (window - 1) // 2
     dedup = right is None
     rk = right_key or key
     other = left if dedup else right
-    all_keys = left.select(F.col(key).alias("_key")).unionByName(other.select(F.col(rk).alias("_key")))
-    ranks = dense_rank_global(all_keys, "_key")
+    if ranks is None:
+        ranks = neighbour_ranks(left, right, key, rk)
     lr = left.join(ranks, left[key] == ranks["_key"]).drop("_key")
     rr = other.join(ranks, other[rk] == ranks["_key"]).drop("_key")
     lr = lr.withColumn("_nb", F.explode(F.sequence(F.col("rank") - half, F.col("rank") + half)))

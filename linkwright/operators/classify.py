@@ -3,8 +3,8 @@
 Threshold classifiers are plain filters.  The unsupervised classifiers (ECM,
 k-means) work on sufficient statistics: for 0/1 features every pair is one of
 at most 2^k distinct vectors, so one Spark aggregate turns any number of pairs
-into a histogram of at most 2^k rows, the iterations run on that tiny table,
-and the per-vector decision is broadcast back (size bounded by 2^k).  K-means
+into a histogram of the vectors that occur, the iterations run on that small
+table, and the fitted model is applied to the pairs as a column expression.  K-means
 over continuous features instead runs each round as one Spark aggregate.  The
 supervised classifier is a linear SVM from ``pyspark.ml``.
 """
@@ -31,9 +31,6 @@ ECM_MATCH_POSTERIOR = 0.5
 KMEANS_START = (0.05, 0.95)
 KMEANS_MAX_ROUNDS = 300
 
-# Largest feature count for which the 2^k histogram is used.
-MAX_HISTOGRAM_FEATURES = 20
-
 
 def keep_at_least(scored: DataFrame, minimum: float) -> DataFrame:
     return scored.where(F.col("total_score") >= F.lit(float(minimum)))
@@ -81,8 +78,6 @@ def binary_histogram(scored: DataFrame, features: list[str], cut: float = 0.5) -
 
 
 def _collect_histogram(hist: DataFrame, features: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    if len(features) > MAX_HISTOGRAM_FEATURES:
-        raise ValueError(f"at most {MAX_HISTOGRAM_FEATURES} features for the vector histogram")
     rows = sorted(hist.collect(), key=lambda r: tuple(r[f] for f in features))
     x = np.array([[r[f] for f in features] for r in rows], dtype=np.float64).reshape(len(rows), len(features))
     n = np.array([r["_n"] for r in rows], dtype=np.float64)
@@ -120,15 +115,13 @@ def ecm_parameters(model: EcmModel, spark) -> DataFrame:
 
 def apply_ecm(scored: DataFrame, model: EcmModel) -> DataFrame:
     """Add ``posterior`` and ``is_match`` (posterior >= 0.5) to every pair."""
-    k = len(model.features)
-    grid = np.array([[(v >> (k - 1 - j)) & 1 for j in range(k)] for v in range(2 ** k)], dtype=np.float64)
-    post = model.posterior(grid)
-    table = scored.sparkSession.createDataFrame(
-        [tuple(int(b) for b in grid[i]) + (float(post[i]),) for i in range(len(grid))],
-        ", ".join(f"_b{j} int" for j in range(k)) + ", posterior double",
-    )
-    bits = {f"_b{j}": F.when(F.col(f) >= F.lit(0.5), F.lit(1)).otherwise(F.lit(0)) for j, f in enumerate(model.features)}
-    out = scored.withColumns(bits).join(F.broadcast(table), list(bits)).drop(*bits)
+    match, other = F.lit(1.0), F.lit(1.0)
+    for name, m, u in zip(model.features, model.m, model.u):
+        agrees = F.col(name) >= F.lit(0.5)
+        match = match * F.when(agrees, F.lit(float(m))).otherwise(F.lit(1.0 - float(m)))
+        other = other * F.when(agrees, F.lit(float(u))).otherwise(F.lit(1.0 - float(u)))
+    match, other = F.lit(model.p) * match, F.lit(1.0 - model.p) * other
+    out = scored.withColumn("posterior", F.when(match + other > 0, match / (match + other)).otherwise(F.lit(0.0)))
     return out.withColumn("is_match", F.col("posterior") >= F.lit(ECM_MATCH_POSTERIOR))
 
 

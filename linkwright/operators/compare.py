@@ -2,8 +2,8 @@
 
 Each rule becomes one double column named by its label.  Cheap rules (built
 into Spark) are evaluated first; when the caller only needs pairs that can
-still reach a minimum total, pairs that cannot are dropped before the Python
-similarity UDFs run, since every feature lies in [0, 1].
+still reach a minimum total, pairs that cannot are dropped before each Python
+similarity UDF runs, since every feature lies in [0, 1].
 """
 
 from __future__ import annotations
@@ -71,11 +71,14 @@ def score(pairs: DataFrame, rules, *, min_total: float | None = None, strict: bo
     df = pairs
     if cheap:
         df = df.withColumns({r.name: rule_column(r) for r in cheap})
-    if min_total is not None and cheap and costly:
-        bound = reduce(lambda a, b: a + b, [F.col(r.name) for r in cheap]) + F.lit(float(len(costly)))
-        df = df.where(bound >= F.lit(float(min_total) - _PRUNE_SLACK))
-    if costly:
-        df = df.withColumns({r.name: rule_column(r) for r in costly})
+    known = list(cheap)
+    for rule in costly:
+        if min_total is not None and known:
+            # What the rules so far give, and a full point for each one to come.
+            reach = reduce(lambda a, b: a + b, [F.col(r.name) for r in known]) + F.lit(float(len(rules) - len(known)))
+            df = df.where(reach >= F.lit(float(min_total) - _PRUNE_SLACK))
+        df = df.withColumn(rule.name, rule_column(rule))
+        known.append(rule)
     df = df.withColumn("total_score", total_column(rules))
     keep = ["id_l", "id_r"] + [c for c in pairs.columns if c not in ("id_l", "id_r") and not c.startswith(("l_", "r_"))]
     if keep_inputs:

@@ -7,10 +7,10 @@ not the quadratic pair join itself.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkwright.operators.blocking import dense_rank_global
+from linkwright.operators.blocking import neighbour_ranks
 from linkwright.spec import IndexSpec
 
 
@@ -22,8 +22,10 @@ def key_counts(df: DataFrame, keys: list[str], alias: str = "n") -> DataFrame:
     return out.groupBy(*[f"_k{i}" for i in range(len(keys))]).agg(F.count(F.lit(1)).alias(alias))
 
 
-def candidate_count(left: DataFrame, right: DataFrame | None, index: IndexSpec) -> DataFrame:
-    """One row ``candidates`` for the pairs ``index`` would produce."""
+def candidate_count(left: DataFrame, right: DataFrame | None, index: IndexSpec,
+                    ranks: DataFrame | None = None) -> DataFrame:
+    """One row ``candidates`` for the pairs ``index`` would produce; ``ranks``
+    are the key ranks of a sorted neighbourhood, if known."""
     dedup = right is None
     other = left if dedup else right
     if index.method == "full":
@@ -41,8 +43,8 @@ def candidate_count(left: DataFrame, right: DataFrame | None, index: IndexSpec)
     # Sorted neighbourhood: counts per key rank, paired with ranks within the window.
     key = index.key[0]
     half = index.half_window
-    all_keys = left.select(F.col(key).alias("_key")).unionByName(other.select(F.col(key).alias("_key")))
-    ranks = dense_rank_global(all_keys, "_key")
+    if ranks is None:
+        ranks = neighbour_ranks(left, right, key)
     lc = key_counts(left, [key], "_nl").join(ranks, F.col("_k0") == F.col("_key")).select("rank", "_nl")
     rc = key_counts(other, [key], "_nr").join(ranks, F.col("_k0") == F.col("_key")).select(
         F.col("rank").alias("_rr"), "_nr")
@@ -74,13 +76,12 @@ def score_spread(matches: DataFrame) -> DataFrame:
 def label_distribution(matches: DataFrame, label: str) -> DataFrame:
     """Count and percent share of each label value among the matches.
 
-    The total is a one-row aggregate joined back on a constant key (the
-    per-label table has one row per label value).
+    The total is summed over the counts, one row per label value, so the
+    matches are computed once.
     """
     counts = matches.groupBy(label).agg(F.count(F.lit(1)).cast("bigint").alias("matches"))
-    total = matches.agg(F.count(F.lit(1)).alias("_total")).withColumn("_one", F.lit(1))
-    return (counts.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
-            .select(label, "matches", (F.lit(100.0) * F.col("matches") / F.col("_total")).alias("percent")))
+    total = F.sum("matches").over(Window.partitionBy(F.lit(1)))
+    return counts.withColumn("percent", F.lit(100.0) * F.col("matches") / total)
 
 
 def feature_means(scored: DataFrame, features: list[str]) -> DataFrame:

@@ -120,3 +120,14 @@ def test_connected_components(spark, seed):
     shuffled = spark.createDataFrame(list(reversed(edges)), "src string, dst string")
     again = {r["node"]: r["component"] for r in connected_components(shuffled).collect()}
     assert all(again[n] == expect[n] for n in again)
+
+
+def test_ecm_takes_any_number_of_rules(spark):
+    from linkwright.operators.classify import apply_ecm, fit_ecm
+
+    names = [f"f{i}" for i in range(21)]
+    rows = [tuple(float((k % 4 == 0) ^ (i == k % 21)) for i in range(21)) for k in range(80)]
+    scored = spark.createDataFrame(rows, ", ".join(f"{n} double" for n in names))
+    found = apply_ecm(scored, fit_ecm(scored, names))
+    assert found.where("is_match").count() == 20
+    assert found.where("is_match and f0 + f1 + f2 < 2").count() == 0

@@ -143,3 +143,19 @@ def test_pruning_and_side_swap_keep_matches(spark, data_root):
     swapped = {(r["id_r"], r["id_l"], r["total_score"]) for r in
                jobs.scored_pairs(crm, shop, email_link.INDEX, email_link.RULES).collect()}
     assert {p for p in swapped if p[2] >= 3.0} == full
+
+
+def test_ranks_follow_a_replaced_source(spark, tmp_path):
+    path, pairs = str(tmp_path / "keys"), []
+    for n in (3, 6):
+        spark.createDataFrame([(i, f"k{i}") for i in range(n)], "id long, key string").write.mode("overwrite").parquet(path)
+        pairs.append(sorted_neighbourhood_pairs(spark.read.parquet(path), None, "key", [], window=3).count())
+    assert pairs == [2, 5]
+
+
+def test_every_hot_key_is_split(spark):
+    # Each of 300 keys is over the budget of 4 pairs a task.
+    df = spark.createDataFrame([(i, i % 300) for i in range(1200)], "id long, key long")
+    pairs = equi_pairs(df, df, [df["key"]], [df["key"]], [], [], dedup=True, pairs_per_task=4)
+    got = [tuple(r) for r in pairs.select("id_l", "id_r").collect()]
+    assert len(got) == len(set(got)) == 300 * 6
