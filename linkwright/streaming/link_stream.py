@@ -1,8 +1,8 @@
 """Continuous matching of arriving records against a fixed lookup table.
 
-New records are read with Structured Streaming; exact repeats are dropped by
-the streaming de-duplication state, so a copy arriving in a later batch adds
-nothing.  Each micro-batch is matched in ``foreachBatch`` against the
+New records are read with Structured Streaming.  Repeats are dropped inside a
+micro-batch, and pairs that an earlier batch has already written are not
+written again, so the stream keeps no state that grows with it.  Each micro-batch is matched in ``foreachBatch`` against the
 lookup table and its kept pairs are written to the batch's own folder
 ``batch=<id>``, replaced if the batch is replayed after a failure; together
 with the checkpoint this gives exactly-once results across restarts.
@@ -18,14 +18,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from linkwright.plans import jobs
+from linkwright.session import checkpoint
 from linkwright.spec import ClassifierSpec, IndexSpec
 
 # Bucket count of the lookup index: about one bucket per input split of
 # the lookup table, within these bounds.
 MIN_INDEX_BUCKETS = 8
 MAX_INDEX_BUCKETS = 4096
+# Tasks that write one bucket, so that a frequent key is not one task's work.
+WRITERS_PER_BUCKET = 8
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -38,6 +42,11 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def index_buckets(lookup: DataFrame) -> int:
     return max(MIN_INDEX_BUCKETS, min(MAX_INDEX_BUCKETS, lookup.rdd.getNumPartitions()))
 
@@ -50,7 +59,7 @@ def build_key_index(lookup: DataFrame, key: str, path: str, buckets: int) -> Non
     """Write the lookup records partitioned by the hash bucket of ``key``;
     the bucket count is kept in the folder name ``buckets=<n>``."""
     (lookup.where(F.col(key).isNotNull()).withColumn("_bucket", bucket_of(key, buckets))
-     .repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(f"{path}/buckets={buckets}"))
+     .repartition("_bucket", F.pmod(F.xxhash64(*lookup.columns), F.lit(WRITERS_PER_BUCKET))).write.mode("overwrite").partitionBy("_bucket").parquet(f"{path}/buckets={buckets}"))
 
 
 def lookup(spark: SparkSession, index_path: str, batch: DataFrame, key: str, buckets: int) -> DataFrame:
@@ -68,9 +77,14 @@ def match_batch_fn(spark: SparkSession, index_path: str, out_dir: str, index: In
     key = index.key[0]
 
     def run(batch: DataFrame, batch_id: int) -> None:
+        batch = checkpoint(batch.dropDuplicates())  # read three times below
         ref = lookup(spark, index_path, batch, key, buckets)
         matches = jobs.match(batch, ref, index, rules, classifier)
-        shape(matches).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+        rows = shape(matches)
+        if path_exists(spark, out_dir):
+            earlier = spark.read.schema(StructType([*rows.schema.fields, StructField("batch", LongType())])).parquet(out_dir).where(F.col("batch") != batch_id)
+            rows = rows.join(earlier, rows.columns[:2], "left_anti")
+        rows.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
 
     return run
 
@@ -78,7 +92,7 @@ def match_batch_fn(spark: SparkSession, index_path: str, out_dir: str, index: In
 def start_link_stream(spark: SparkSession, arriving: DataFrame, lookup: DataFrame, *, index: IndexSpec, rules,
                       classifier: ClassifierSpec, shape: Callable[[DataFrame], DataFrame], work_dir: str,
                       available_now: bool = True, processing_time: str | None = None):
-    """Start the streaming link.
+    """Start the streaming link.  ``shape`` puts the two record ids first.
 
     ``arriving`` is a streaming DataFrame of mapped records (logical columns);
     ``lookup`` a batch DataFrame with the same logical columns.  Results go
@@ -89,12 +103,10 @@ def start_link_stream(spark: SparkSession, arriving: DataFrame, lookup: DataFram
         raise ValueError("the streaming link blocks on one key column")
     index_path = f"{work_dir}/lookup_index"
     buckets = index_buckets(lookup)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(f"{index_path}/buckets={buckets}/_SUCCESS")
-    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+    if not path_exists(spark, f"{index_path}/buckets={buckets}/_SUCCESS"):
         build_key_index(lookup, index.key[0], index_path, buckets)
     fn = match_batch_fn(spark, index_path, f"{work_dir}/matches", index, rules, classifier, shape, buckets)
-    writer = (arriving.dropDuplicates().writeStream.foreachBatch(fn)
+    writer = (arriving.writeStream.foreachBatch(fn)
               .option("checkpointLocation", f"{work_dir}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
     return writer.start()
@@ -103,8 +115,6 @@ def start_link_stream(spark: SparkSession, arriving: DataFrame, lookup: DataFram
 def read_stream_matches(spark: SparkSession, work_dir: str, schema: str) -> DataFrame:
     """All pairs kept so far, one row per pair."""
     path = f"{work_dir}/matches"
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path).drop("batch").dropDuplicates()
