@@ -16,7 +16,7 @@ from linkwright.operators import stats
 from linkwright.operators.blocking import block_pairs
 from linkwright.plans import jobs
 from linkwright.session import checkpoint, new_work_dir, shuffle_partitions
-from linkwright.sinks import write_result, write_table
+from linkwright.sinks import best_first, write_result, write_table
 from linkwright.sources.tables import load_source
 from linkwright.functions import similarity as sim
 from linkwright.spec import ClassifierSpec, IndexSpec, RuleSpec, SourceSpec
@@ -237,7 +237,7 @@ def run_email_link(spark: SparkSession, data_dir: str, results_dir: str) -> dict
     (replacing earlier ones), and a one-row ``run_stats`` table."""
     shop, crm = sources(spark, data_dir)
     result = email_link_rows(jobs.match(shop, crm, INDEX, RULES, MATCH_CUT))
-    status = write_result(result, results_dir, "ecommerce_crm", table_prefix="", keep_empty=True)
+    status = write_result(result, results_dir, "ecommerce_crm", table_prefix="", keep_empty=True, order=best_first)
     n_shop, n_crm = shop.count(), crm.count()
     cands = stats.candidate_count(shop, crm, INDEX).first()["candidates"]
     run = spark.createDataFrame([("ecommerce_crm", n_shop, n_crm, cands, status["rows"])],

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkwright.plans import jobs
 from linkwright.session import new_work_dir
-from linkwright.sources.tables import id_check
+from linkwright.sources.tables import id_check, read_raw
 from linkwright.spec import ClassifierSpec, IndexSpec, JobSpec, OutputSpec, RuleSpec, SourceSpec
 
 PATIENT_COLUMNS = {"id": "street_number", "name": "given_name", "email": "address_1", "phone": "postcode",
@@ -42,9 +42,9 @@ def job(data_dir: str, results_dir: str | None = None) -> JobSpec:
         output=OutputSpec(results_dir=results_dir, table_prefix=TABLE_PREFIX))
 
 
-def usable_ids(name: str, df: DataFrame) -> str | None:
-    """None when the mapped id identifies the source's records, else why not."""
-    r = id_check(df, "id").first()
+def usable_ids(spark: SparkSession, source: SourceSpec) -> str | None:
+    """None when the mapped id identifies the source's stored rows, else why not."""
+    name, r = source.name, id_check(read_raw(spark, source), source.columns["id"]).first()
     if r["usable"]:
         return None
     return f"source {name}: {r['null_ids']} rows with NULL id, {r['repeated_ids']} ids on differing rows"
@@ -52,7 +52,9 @@ def usable_ids(name: str, df: DataFrame) -> str | None:
 
 def run(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> jobs.JobRun:
     results_dir = results_dir or new_work_dir(spark, "four_sources")
-    return jobs.run_job(spark, job(data_dir, results_dir), results_dir, check=usable_ids, with_stats=False)
+    spec = job(data_dir, results_dir)
+    sources = {s.name: s for s in spec.sources}
+    return jobs.run_job(spark, spec, results_dir, check=lambda name, _: usable_ids(spark, sources[name]), with_stats=False)
 
 
 def four_source_email_link(spark: SparkSession, data_dir: str) -> DataFrame:

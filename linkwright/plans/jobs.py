@@ -10,19 +10,19 @@ from __future__ import annotations
 
 import itertools
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkwright.operators import classify as clf
 from linkwright.operators import labels
-from linkwright.operators.blocking import block_pairs, sorted_neighbourhood_pairs
+from linkwright.operators.blocking import block_pairs, neighbour_ranks, sorted_neighbourhood_pairs
 from linkwright.operators.compare import left_fields, right_fields, score
 from linkwright.operators.fullpairs import full_pairs
 from linkwright.session import checkpoint
 from linkwright.sources.tables import load_source, require_columns
-from linkwright.spec import ClassifierSpec, IndexSpec, JobSpec, RuleSpec
+from linkwright.spec import ClassifierSpec, IndexSpec, JobSpec, RuleSpec, SpecError
 
 
 def carried_columns(index: IndexSpec, rules) -> list[str]:
@@ -152,11 +152,6 @@ def dedup_result(matches: DataFrame, source: DataFrame, rules, name: str, *, wit
     return rows.select(*cols)
 
 
-def ranked(df: DataFrame, id_cols: tuple[str, str] = ("id_l", "id_r")) -> DataFrame:
-    """Best first, ties by both ids (a total order)."""
-    return df.orderBy(F.col("total_score").desc(), F.col(id_cols[0]).asc(), F.col(id_cols[1]).asc())
-
-
 # ---------------------------------------------------------------------------
 # N sources
 # ---------------------------------------------------------------------------
@@ -168,6 +163,7 @@ class Comparison:
     right: str | None
     matches: DataFrame | None = None
     error: str | None = None
+    ranks: DataFrame | None = None     # key ranks of a sorted neighbourhood
     stats: dict = field(default_factory=dict)
 
 
@@ -180,41 +176,65 @@ def comparison_name(left: str, right: str | None) -> str:
     return f"{left}_dedup" if right is None else f"{left}_{right}"
 
 
-def load_all(spark: SparkSession, job: JobSpec, *, materialize: bool = False) -> dict[str, DataFrame]:
+def load_all(spark: SparkSession, job: JobSpec, *, materialize: bool = False, limit: int = 0,
+             problems: dict[str, str] | None = None) -> dict[str, DataFrame]:
     """Check every source's columns (schema only), then build the scans.
 
     With ``materialize``, sources that need work beyond a scan (repeated rows
     collapsed, latest version per id) are computed once and checkpointed to
-    the shared folder, since every comparison reads them again.
+    the shared folder, since every comparison reads them again.  ``limit`` keeps
+    that many rows of each source, by smallest id (0: all).  A source that can't
+    be read raises, or is left out and noted in ``problems`` if given.
     """
-    require_columns(spark, job.sources)
     out = {}
     for s in job.sources:
-        df = load_source(spark, s)
-        if materialize and (s.distinct_rows or s.latest_by is not None):
-            df = checkpoint(df)
-        out[s.name] = df
+        try:
+            require_columns(spark, [s])
+            df = load_source(spark, replace(s, limit=limit) if limit else s)
+            out[s.name] = checkpoint(df) if materialize and (s.distinct_rows or s.latest_by is not None) else df
+        except SpecError:
+            raise
+        except Exception as exc:
+            if problems is None:
+                raise
+            problems[s.name] = f"source {s.name}: {type(exc).__name__}: {exc}"
     return out
 
 
 def link_all(spark: SparkSession, job: JobSpec, sources: dict[str, DataFrame] | None = None, *,
-             check=None, **kw) -> list[Comparison]:
+             check=None, problems: dict[str, str] | None = None, **kw) -> list[Comparison]:
     """One comparison per unordered pair of sources (a before b, spec order);
     a single source is deduplicated instead.
 
     ``check(name, df) -> str | None`` may veto a source (e.g. unusable ids);
-    comparisons touching a vetoed source are recorded as failed and the
-    others go on.  Plans are built here; errors found while building one
+    comparisons touching a vetoed source, or one with a known problem, are
+    recorded as failed and the others go on.  Plans are built here; errors found while building one
     comparison are recorded and do not stop the others.
     """
     sources = sources if sources is not None else load_all(spark, job)
     names = [s.name for s in job.sources]
+
+    def matched(comp: Comparison) -> Comparison:
+        left, right = sources[comp.left], sources[comp.right] if comp.right else None
+        own = dict(kw)
+        if job.index.method == "sortedneighbourhood":
+            comp.ranks = own["ranks"] = neighbour_ranks(left, right, job.index.key[0])
+        comp.matches = match(left, right, job.index, job.rules, job.classifier, **own)
+        return comp
+
     if len(names) == 1:
-        n = names[0]
-        return [Comparison(comparison_name(n, None), n, None,
-                           matches=match(sources[n], None, job.index, job.rules, job.classifier, **kw))]
+        return [matched(Comparison(comparison_name(names[0], None), names[0], None))]
     with ThreadPoolExecutor(max_workers=PARALLEL_COMPARISONS) as pool:
-        vetoes = dict(zip(names, pool.map(lambda n: check(n, sources[n]), names))) if check else {}
+        vetoes = dict(problems or {})
+        asked = [n for n in names if n not in vetoes] if check else []
+
+        def veto(name):
+            try:
+                return check(name, sources[name])
+            except Exception as exc:  # a source that can't be read is unusable
+                return f"source {name}: {type(exc).__name__}: {exc}"
+
+        vetoes |= zip(asked, pool.map(veto, asked))
 
         def build(pair):
             a, b = pair
@@ -224,7 +244,7 @@ def link_all(spark: SparkSession, job: JobSpec, sources: dict[str, DataFrame] |
                 comp.error = problem
                 return comp
             try:
-                comp.matches = match(sources[a], sources[b], job.index, job.rules, job.classifier, **kw)
+                matched(comp)
             except Exception as exc:  # isolate one comparison's failure
                 comp.error = f"{type(exc).__name__}: {exc}"
             return comp
@@ -232,8 +252,6 @@ def link_all(spark: SparkSession, job: JobSpec, sources: dict[str, DataFrame] |
         return list(pool.map(build, itertools.combinations(names, 2)))
 
 
-
-
 # ---------------------------------------------------------------------------
 # Running a whole job: check -> load -> match -> write -> statistics
 # ---------------------------------------------------------------------------
@@ -252,67 +270,75 @@ class JobRun:
 
 
 def run_job(spark: SparkSession, job: JobSpec, results_dir: str, *, check=None, shape=None,
-            with_stats: bool = True, **kw) -> JobRun:
+            with_stats: bool = True, limit: int = 0, **kw) -> JobRun:
     """Run every comparison of ``job`` and write its results.
 
     Each non-empty comparison is written as table ``<prefix>_<comparison>``
     and CSV ``linkage_<comparison>``; empty ones are recorded as
-    SKIPPED_EMPTY and write nothing; a comparison that fails is recorded as
-    FAILED and the others go on (with a single source, an error ends the run).
+    SKIPPED_EMPTY and write nothing; a comparison that fails, or one of whose
+    sources can't be read, is recorded as FAILED and the others go on (with a
+    single source, an error ends the run).  Results are stored best score first.
+    ``limit`` keeps that many rows of each source, by smallest id (0: all).
     ``shape(comparison, matches, left_df, right_df)`` turns kept pairs into
     the written rows (default: link / dedup result layout).  A ``run_stats``
     table with one row per comparison is written next to the results.
     """
     from linkwright.operators import stats as st
-    from linkwright.sinks import write_result, write_table
-
-    sources = load_all(spark, job, materialize=len(job.sources) > 2)
-    comps = link_all(spark, job, sources, check=check, **kw)
-    counts: dict[str, int] = {}
-
-    def count(name: str) -> int:
-        if name not in counts:
-            counts[name] = sources[name].count()
-        return counts[name]
+    from linkwright.sinks import best_first, write_result, write_table
 
     out = job.output
     single = len(job.sources) == 1
-    for name in sources:
-        if with_stats:
-            count(name)
+    problems: dict[str, str] = {}
+    sources = load_all(spark, job, materialize=len(job.sources) > 2, limit=limit, problems=None if single else problems)
+    counts: dict[str, int] = {}
+    if with_stats:
+        for name, df in sources.items():
+            try:
+                counts[name] = df.count()
+            except Exception as exc:
+                if single:
+                    raise
+                problems[name] = f"source {name}: {type(exc).__name__}: {exc}"
+    comps = link_all(spark, job, sources, check=check, problems=problems, **kw)
 
     def finish(comp: Comparison):
-        left = sources[comp.left]
-        right = sources[comp.right] if comp.right else None
+        left, right = sources.get(comp.left), sources.get(comp.right)
         status = {"comparison": comp.name, "status": "FAILED", "table_name": None, "csv_name": None,
                   "rows": 0, "table_path": None, "error": comp.error}
         if comp.error is None:
             try:
                 if shape is not None:
                     rows_df = shape(comp, comp.matches, left, right)
-                elif right is None:
+                elif comp.right is None:
                     rows_df = dedup_result(comp.matches, left, job.rules, comp.left)
                 else:
                     rows_df = link_result(comp.matches, left, right, job.rules, left_name=comp.left,
                                           right_name=comp.right)
                 status = write_result(rows_df, out.results_dir or results_dir, comp.name,
                                       table_prefix=out.table_prefix, save_table=out.save_tables,
-                                      csv=out.export_csv) | {"error": None}
+                                      csv=out.export_csv, order=best_first) | {"error": None}
             except Exception as exc:
                 if single:
                     raise
                 status["error"] = f"{type(exc).__name__}: {exc}"
         row = None
         if with_stats:
-            n_left = count(comp.left)
-            n_right = n_left if right is None else count(comp.right)
-            possible = n_left * (n_left - 1) // 2 if right is None else n_left * n_right
+            n_left = counts.get(comp.left)
+            n_right = counts.get(comp.right or comp.left)
+            possible = None
+            if n_left is not None and n_right is not None:
+                possible = n_left * (n_left - 1) // 2 if comp.right is None else n_left * n_right
             cands = mins = avgs = maxs = None
-            if comp.error is None:
-                cands = st.candidate_count(left, right, job.index).first()["candidates"]
-                if status["status"] == "OK" and status.get("table_path"):
-                    spread = st.score_spread(spark.read.parquet(status["table_path"])).first()
-                    mins, avgs, maxs = spread["min_score"], spread["avg_score"], spread["max_score"]
+            if status["status"] != "FAILED":
+                try:
+                    cands = st.candidate_count(left, right, job.index, comp.ranks).first()["candidates"]
+                    if status["status"] == "OK" and status.get("table_path"):
+                        spread = st.score_spread(spark.read.parquet(status["table_path"])).first()
+                        mins, avgs, maxs = spread["min_score"], spread["avg_score"], spread["max_score"]
+                except Exception as exc:  # the result stands, its statistics don't
+                    if single:
+                        raise
+                    status["error"] = f"statistics: {type(exc).__name__}: {exc}"
             red = None if not possible or cands is None else 100.0 * (1.0 - cands / possible)
             row = (comp.name, status["status"], n_left, n_right, cands, red, status["rows"],
                    mins, avgs, maxs, status["table_name"], status["csv_name"], status["error"])

@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CSV_PREFIX = "linkage"
 
@@ -21,6 +22,12 @@ def safe_name(name: str) -> str:
     return re.sub(r"[- ]", "_", name)
 
 
+def best_first(df: DataFrame) -> DataFrame:
+    """Rows by score, best first, ties by the two record ids."""
+    ids = [c for c in df.columns if c.endswith("_id") or "_id_" in c][:2]
+    return df.orderBy(F.col("total_score").desc(), *[F.col(c).asc() for c in ids])
+
+
 def _delete_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this module has just written (any Hadoop file system)."""
     jvm = spark.sparkContext._jvm
@@ -46,10 +53,11 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 
 def write_result(df: DataFrame, results_dir: str, name: str, *, table_prefix: str = "linkage",
-                 save_table: bool = True, csv: bool = True, keep_empty: bool = False) -> dict:
+                 save_table: bool = True, csv: bool = True, keep_empty: bool = False, order=None) -> dict:
     """Write one named result: table ``<results_dir>/<prefix>_<name>``, CSV
     folder ``<results_dir>/csv/linkage_<name>``.
 
+    ``order`` (a function of a DataFrame, such as :func:`best_first`) sorts both.
     Returns a status dict: status OK / SKIPPED_EMPTY, table_name, csv_name,
     rows, paths.  The CSV name always uses the fixed ``linkage_`` prefix.
     """
@@ -57,14 +65,15 @@ def write_result(df: DataFrame, results_dir: str, name: str, *, table_prefix: st
     table_name = f"{table_prefix}_{safe_name(name)}" if table_prefix else safe_name(name)
     csv_name = f"{CSV_PREFIX}_{name}"
     table_path = f"{results_dir}/{table_name}"
-    rows = write_table(df, table_path, keep_empty=keep_empty)
+    order = order or (lambda rows: rows)
+    rows = write_table(order(df), table_path, keep_empty=keep_empty)
     if rows == 0 and not keep_empty:
         return {"comparison": name, "status": "SKIPPED_EMPTY", "table_name": None, "csv_name": None,
                 "rows": 0, "table_path": None, "csv_path": None}
     csv_path = None
     if csv:
         csv_path = f"{results_dir}/csv/{csv_name}"
-        export_csv(spark.read.parquet(table_path), csv_path)
+        export_csv(order(spark.read.parquet(table_path)), csv_path)
     if not save_table:
         _delete_own(spark, table_path)
         table_path = None

@@ -19,9 +19,6 @@ def read_raw(spark: SparkSession, spec: SourceSpec) -> DataFrame:
     """The source table as stored (all columns)."""
     if spec.table is not None:
         return spark.read.table(spec.table)
-    if spec.fmt == "sqlite":
-        from linkwright.sources.sqlite import register
-        register(spark)
     reader = spark.read.format(spec.fmt).options(**spec.options)
     if spec.fmt == "csv" and "header" not in spec.options:
         # Header row; every column read as text (no type inference pass).
@@ -83,8 +80,8 @@ def load_source(spark: SparkSession, spec: SourceSpec) -> DataFrame:
 def latest_rows(df: DataFrame, key: str, order_col: str) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order_col``.
 
-    A hash aggregate with ``max_by`` (partial aggregation before the shuffle),
-    so arrival order never matters and no sort is needed.
+    One aggregate with ``max_by``, combined before the shuffle, so arrival order
+    never matters.
     """
     others = [c for c in df.columns if c != key]
     latest = df.groupBy(key).agg(F.max_by(F.struct(*others), F.col(order_col)).alias("_row"))

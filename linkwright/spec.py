@@ -223,9 +223,6 @@ def _rule_from_dict(d: dict[str, Any]) -> RuleSpec:
     )
 
 
-SQLITE_SUFFIXES = (".db", ".sqlite", ".sqlite3")
-
-
 def _source_from_dict(db: dict[str, Any], name: str, paths: dict[str, str]) -> SourceSpec:
     if "columns" not in db:
         raise SpecError(f"database entry {name!r} lacks 'columns'")
@@ -233,9 +230,7 @@ def _source_from_dict(db: dict[str, Any], name: str, paths: dict[str, str]) -> S
     table = db.get("table")
     fmt = db.get("format")
     options = dict(db.get("options", {}))
-    if path is not None and table is not None and (fmt == "sqlite" or str(path).endswith(SQLITE_SUFFIXES)):
-        fmt, options["table"], table = "sqlite", table, None
-    elif path is not None:
+    if path is not None:
         table = None
     return SourceSpec(
         name=name, columns=dict(db["columns"]), path=path, table=table, fmt=fmt or "parquet", options=options,
@@ -248,10 +243,8 @@ def job_from_dict(d: dict[str, Any], paths: dict[str, str] | None = None) -> Job
 
     Sources: ``databases`` (a list of {name, path, table, columns, ...}) or,
     for a source-to-target job, ``source_database`` and ``target_database``
-    (named ``source`` and ``target``).  A path to an SQLite file together with
-    a table name reads that table through the ``sqlite`` data source; a path
-    alone is read as parquet (or ``format``); a table alone is a catalog
-    table.  ``indexing``, ``comparison`` and ``classification`` may sit at the
+    (named ``source`` and ``target``).  A path is read as parquet (or
+    ``format``); a table without a path is a catalog table.  ``indexing``, ``comparison`` and ``classification`` may sit at the
     top or inside ``recordlinkage_config``.  A string rule without a threshold
     gets 0.85; an explicit None keeps the raw similarity.  ``paths`` may
     override source locations by name.

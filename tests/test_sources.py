@@ -1,55 +1,27 @@
-"""Source readers: SQLite data source and job files in nested-dict form."""
-
-import sqlite3
+"""Job files in nested-dict form, and checks of stored sources."""
 
 import pytest
 
 from linkwright.functions.similarity import jaro_winkler
 from linkwright.plans import jobs
-from linkwright.sources.tables import check_columns, load_source, read_raw
+from linkwright.plans.four_sources import usable_ids
 from linkwright.spec import SourceSpec, SpecError, job_from_dict
 
+CUSTOMERS = "customer_id long, full_name string, email_address string"
 
-def _sqlite(path, rows):
-    con = sqlite3.connect(path)
-    con.execute("CREATE TABLE customers (customer_id INTEGER, full_name TEXT, email_address VARCHAR(80), "
-                "score REAL, note)")
-    con.executemany("INSERT INTO customers VALUES (?, ?, ?, ?, ?)", rows)
-    con.commit()
-    con.close()
-
-
-# Made-up customer rows, including NULLs, a non-numeric value in a REAL column
-# and an integer in an untyped column.
-ROWS = [(i, f"Name {i % 7}", f"user{i % 5}@mail.test" if i % 4 else None, i / 3 if i % 9 else "n/a", i)
-        for i in range(1, 251)]
-
-
-def test_sqlite_source_reads_in_parallel(spark, tmp_path):
-    db = str(tmp_path / "crm.db")
-    _sqlite(db, ROWS)
-    spec = SourceSpec("crm", {"id": "customer_id", "name": "full_name", "email": "email_address",
-                              "score": "score", "note": "note"},
-                      path=db, fmt="sqlite", options={"table": "customers", "numPartitions": "4"})
-    assert read_raw(spark, spec).rdd.getNumPartitions() == 4
-    df = load_source(spark, spec)
-    got = sorted(tuple(r) for r in df.collect())
-    want = sorted((i, n, e, s if isinstance(s, float) else None, str(x)) for i, n, e, s, x in ROWS)
-    assert got == want
-    assert dict(df.dtypes) == {"id": "bigint", "name": "string", "email": "string", "score": "double",
-                               "note": "string"}
-    assert [c.present for c in check_columns(spark, spec)] == [True] * 5
+# Made-up customer rows, some without an address.
+ROWS = [(i, f"Name {i % 7}", f"user{i % 5}@mail.test" if i % 4 else None) for i in range(1, 251)]
 
 
 def test_job_file_layout(spark, tmp_path):
-    a, b = str(tmp_path / "a.db"), str(tmp_path / "b.db")
-    _sqlite(a, ROWS[:40])
-    _sqlite(b, [(1000 + r[0], r[1], r[2], r[3], r[4]) for r in ROWS[:30]])
+    a, b = str(tmp_path / "a"), str(tmp_path / "b")
+    spark.createDataFrame(ROWS[:40], CUSTOMERS).write.parquet(a)
+    spark.createDataFrame([(1000 + r[0], r[1], r[2]) for r in ROWS[:30]], CUSTOMERS).write.parquet(b)
     doc = {
         "databases": [
-            {"name": "ecommerce", "path": a, "table": "customers",
+            {"name": "ecommerce", "path": a,
              "columns": {"id": "customer_id", "name": "full_name", "email": "email_address"}},
-            {"name": "crm", "path": b, "table": "customers",
+            {"name": "crm", "path": b,
              "columns": {"id": "customer_id", "name": "full_name", "email": "email_address"}},
         ],
         "recordlinkage_config": {
@@ -61,7 +33,7 @@ def test_job_file_layout(spark, tmp_path):
         "output": {"save_to_db": True, "export_csv": False},
     }
     job = job_from_dict(doc)
-    assert job.sources[0].fmt == "sqlite" and job.sources[0].options["table"] == "customers"
+    assert job.sources[0].fmt == "parquet" and job.sources[0].table is None
     comps = jobs.link_all(spark, job)
     assert [c.name for c in comps] == ["ecommerce_crm"]
     kept = {(r["id_l"], r["id_r"]) for r in comps[0].matches.collect()}
@@ -73,3 +45,10 @@ def test_job_file_layout(spark, tmp_path):
     assert [s.name for s in classic.sources] == ["source", "target"]
     with pytest.raises(SpecError):
         job_from_dict({"recordlinkage_config": doc["recordlinkage_config"]})
+
+
+def test_id_check_sees_unmapped_columns(spark, tmp_path):
+    # Made-up rows: one mapped id and name, but two different records.
+    path = str(tmp_path / "s")
+    spark.createDataFrame([(7, "Ann", "first"), (7, "Ann", "second")], "k long, name string, rec string").write.parquet(path)
+    assert "1 ids on differing rows" in usable_ids(spark, SourceSpec("s", {"id": "k", "name": "name"}, path=path))
