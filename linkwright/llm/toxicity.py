@@ -31,8 +31,8 @@ from linkwright.llm.documents import fit_logistic, held_out, labelled_sample, lo
 
 TRAINING_DOCS = 10_000
 LEXICON_SIZE = 2_000
-BEGINNINGS = (4, 5, 6)     # lengths of word beginnings that can be learned
-LEAST_TOXIC = 6            # distinct toxic documents that a learned word needs
+BEGINNINGS = range(4, 9)   # lengths of word beginnings that can be learned
+LEAST_TOXIC = 5            # distinct toxic documents that a learned word needs
 LEAST_SHARE = 0.7          # and the toxic share of the documents that have it
 
 WORD = re.compile(r"[^\W\d_]+")
