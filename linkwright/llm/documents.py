@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -23,6 +24,16 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
+def release_memory() -> None:
+    """Free what earlier tasks left in this Python process.
+
+    Functions that travel by value come with their own module globals, models
+    included, in reference cycles; a worker process runs many tasks.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+
+
 def slices(texts: list[str], limit: int = SLICE_CHARS) -> Iterator[tuple[int, int]]:
     """Ranges of consecutive texts of about ``limit`` characters, one text at least."""
     start = size = 0
@@ -49,6 +60,7 @@ def map_texts(docs: DataFrame, function: Callable[[list[str]], dict], schema: st
     n = len(keep)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for batch in batches:
             texts = [t or "" for t in batch.column(n).to_pylist()]
             for start, end in slices(texts):

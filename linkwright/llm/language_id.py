@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkwright.llm.documents import held_out, map_texts, slices, table
+from linkwright.llm.documents import held_out, map_texts, release_memory, slices, table
 
 BUCKETS = 1 << 16
 SEGMENT_CHARS = 64
@@ -68,6 +68,7 @@ def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> tu
     The driver receives at most ``BUCKETS`` counts per language.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
             texts, langs = [t or "" for t in batch.column(0).to_pylist()], np.array(batch.column(1).to_pylist())

@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkwright.llm.documents import identified, map_texts, only_rows, table
+from linkwright.llm.documents import identified, map_texts, only_rows, release_memory, table
 from linkwright.operators.clusters import connected_components
 from linkwright.session import checkpoint
 
@@ -122,12 +122,14 @@ def _anchored(part: int, anchors: np.ndarray, fp: np.ndarray) -> pa.RecordBatch:
 
 
 def _homes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    release_memory()
     for batch in batches:
         for part, fp, half in _halves(batch):
             yield _anchored(part, home_anchor(half), fp)
 
 
 def _replicas(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    release_memory()
     for batch in batches:
         for part, fp, half in _halves(batch):
             rows, anchors = near_anchors(half)
