@@ -23,6 +23,12 @@ and an even split would make such a segment match nearly every partner.  The
 character entropy of each position is measured once per length (one small
 aggregate) and the boundaries split the total entropy evenly.  Remaining hot
 signatures are split by the skew handling of :func:`equi_pairs`.
+
+Bound to lengths and positions, the signatures of a text grow with the cube of
+its length.  Partners longer than ``POSITIONED_LENGTH`` are therefore found by
+segments of one width for all lengths between two powers of two: the long side
+emits its tau + 1 segments, the short side each of its substrings of that width,
+so both grow in proportion to the text.
 """
 
 from __future__ import annotations
@@ -36,8 +42,8 @@ from linkwright.operators.blocking import equi_pairs
 from linkwright.spec import RuleSpec
 
 _EPS = 1e-9
-# Lengths up to this get entropy-balanced segments; longer ones an even split.
-MAX_PLANNED_LENGTH = 64
+# Up to this length of the longer text, segments are bound to their positions.
+POSITIONED_LENGTH = 64
 
 
 class NoCoverError(ValueError):
@@ -100,10 +106,10 @@ def _balanced_cuts(entropy: list[float], parts: int) -> list[tuple[int, int]]:
 
 
 def segment_plan(values: DataFrame, t: float) -> DataFrame | None:
-    """(_len, _seg, _pos, _slen) for every length up to MAX_PLANNED_LENGTH
+    """(_len, _seg, _pos, _slen) for every length up to POSITIONED_LENGTH
     present in ``values`` (column ``_s``); at most 64 * 64 rows."""
     spark = values.sparkSession
-    chars = (values.where(F.length("_s").between(1, MAX_PLANNED_LENGTH))
+    chars = (values.where(F.length("_s").between(1, POSITIONED_LENGTH))
              .select(F.length("_s").alias("_len"), F.posexplode(F.split("_s", "")).alias("_p", "_c")))
     counts = chars.groupBy("_len", "_p", "_c").agg(F.count(F.lit(1)).alias("_n"))
     totals = counts.groupBy("_len", "_p").agg(F.sum("_n").alias("_tot"))
@@ -141,16 +147,51 @@ def _with_layout(df: DataFrame, plan: DataFrame | None) -> DataFrame:
             .withColumn("_slen", F.coalesce("_pslen", even_len)).drop("_ppos", "_pslen"))
 
 
+def _size_class(length):
+    """The greatest power of two that is no greater than ``length``, as its exponent."""
+    return F.length(F.bin(length)) - 1
+
+
+def _width(size_class):
+    """Segment width at which every length of the class has room for tau + 1 segments."""
+    least = F.pow(F.lit(2.0), size_class)
+    return F.greatest(F.lit(1), F.floor(least / ((F.lit(1.0) - F.col("_t")) * least + 1 + 1e-6)).cast("int"))
+
+
+def _long_segments(base: DataFrame) -> DataFrame:
+    """tau + 1 segments of each long text, keyed by its size class (as a negative length)."""
+    parts = _tau(F.col("_len")) + 1
+    return (base.where(F.col("_len") > POSITIONED_LENGTH)
+            .withColumns({"_class": _size_class(F.col("_len")), "_step": F.floor(F.col("_len") / parts).cast("int")})
+            .withColumn("_k", F.explode(F.sequence(F.lit(0), parts - 1)))
+            .select("id", (-F.col("_class")).alias("_len"), F.lit(0).alias("_seg"),
+                    F.substring(F.col("_s"), F.col("_k") * F.col("_step") + 1, _width(F.col("_class"))).alias("_text"))
+            .distinct())
+
+
+def _long_probes(base: DataFrame, shortest, longest) -> DataFrame:
+    """Every substring that could be a segment of a long partner of ``shortest`` to ``longest`` characters."""
+    shortest = F.greatest(shortest, F.lit(POSITIONED_LENGTH + 1))
+    return (base.where(longest >= shortest)
+            .withColumn("_class", F.explode(F.sequence(_size_class(shortest), _size_class(longest))))
+            .withColumn("_w", _width(F.col("_class"))).where(F.col("_l") >= F.col("_w"))
+            .withColumn("_start", F.explode(F.sequence(F.lit(1), F.col("_l") - F.col("_w") + 1)))
+            .select("id", (-F.col("_class")).alias("_len"), F.lit(0).alias("_seg"),
+                    F.substring(F.col("_s"), F.col("_start"), F.col("_w")).alias("_text"))
+            .distinct())
+
+
 def _segments(df: DataFrame, field: str, t: float, plan: DataFrame | None) -> DataFrame:
     """Long side: (id, _len, _seg, _text) for each of the tau + 1 segments."""
     s = F.col(field)
     base = (df.select(F.col("id"), s.alias("_s")).where(F.col("_s").isNotNull())
             .withColumn("_len", F.length("_s")).where(F.col("_len") > 0)
             .withColumn("_t", F.lit(float(t))))
-    seg = (base.withColumn("_q", _tau(F.col("_len")) + 1)
+    seg = (base.where(F.col("_len") <= POSITIONED_LENGTH).withColumn("_q", _tau(F.col("_len")) + 1)
            .withColumn("_seg", F.explode(F.sequence(F.lit(0), F.col("_q") - 1))))
     seg = _with_layout(seg, plan)
-    return seg.select("id", "_len", "_seg", F.substring(F.col("_s"), F.col("_pos") + 1, F.col("_slen")).alias("_text"))
+    seg = seg.select("id", "_len", "_seg", F.substring(F.col("_s"), F.col("_pos") + 1, F.col("_slen")).alias("_text"))
+    return seg.unionByName(_long_segments(base))
 
 
 def _probes(df: DataFrame, field: str, t: float, strictly_longer: bool, plan: DataFrame | None) -> DataFrame:
@@ -162,7 +203,8 @@ def _probes(df: DataFrame, field: str, t: float, strictly_longer: bool, plan: Da
             .withColumn("_t", F.lit(float(t))))
     lo = F.col("_l") + (1 if strictly_longer else 0)
     hi = F.floor(F.col("_l").cast("double") / F.lit(float(t)) + F.lit(_EPS)).cast("int")
-    cand = (base.withColumn("_len", F.explode(F.sequence(lo, F.greatest(lo, hi))))
+    cand = (base.where(lo <= POSITIONED_LENGTH)
+            .withColumn("_len", F.explode(F.sequence(lo, F.least(F.greatest(lo, hi), F.lit(POSITIONED_LENGTH)))))
             .withColumn("_tau", _tau(F.col("_len")))
             .where(F.col("_len") - F.col("_l") <= F.col("_tau")))
     cand = (cand.withColumn("_q", F.col("_tau") + 1)
@@ -176,8 +218,9 @@ def _probes(df: DataFrame, field: str, t: float, strictly_longer: bool, plan: Da
     start_hi = F.least(F.col("_l") - F.col("_slen"), F.col("_pos") + s_hi)
     cand = (cand.where(start_hi >= start_lo)
             .withColumn("_start", F.explode(F.sequence(start_lo, start_hi))))
-    return cand.select("id", "_len", "_seg",
+    cand = cand.select("id", "_len", "_seg",
                        F.substring(F.col("_s"), F.col("_start") + 1, F.col("_slen")).alias("_text")).distinct()
+    return cand.unionByName(_long_probes(base, lo, hi))
 
 
 def levenshtein_candidates(left: DataFrame, right: DataFrame, left_field: str, right_field: str,

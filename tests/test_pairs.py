@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkwright.operators.blocking import block_pairs, dense_rank_global, equi_pairs, sorted_neighbourhood_pairs
-from linkwright.operators.fullpairs import NoCoverError, choose_cover, full_pairs
+from linkwright.operators.fullpairs import NoCoverError, _probes, _segments, choose_cover, full_pairs
 from linkwright.functions.similarity import levenshtein_similarity, jaro_winkler
 from linkwright.spec import RuleSpec
 
@@ -119,6 +119,38 @@ def test_levenshtein_signatures_find_every_close_pair(spark):
         assert expect <= got
 
 
+def test_long_texts_find_every_close_pair(spark):
+    random.seed(5)
+    letters = "abcdefgh 123"
+    texts = []
+    for length in (58, 64, 66, 120, 128, 260, 1000):
+        text = "Cadde " + "".join(random.choice(letters) for _ in range(length - 6))
+        texts.append(text)
+        for share in (0.08, 0.14, 0.2):
+            signs = list(text)
+            for place in sorted(random.sample(range(length), int(share * length)), reverse=True):
+                signs[place:place + 1] = random.choice([[], ["x"], [signs[place], "y"]])
+            texts.append("".join(signs))
+        texts += [text[:int(0.86 * length)], text + "z" * int(0.17 * length)]
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, s string")
+    for t in (0.7, 0.85):
+        rules = [RuleSpec("s", "string", "levenshtein", t)]
+        got = {(r["id_l"], r["id_r"]) for r in full_pairs(df, None, rules, ["s"], min_total=1.0).collect()}
+        close = {(i, j) for i, j in itertools.product(range(len(texts)), repeat=2)
+                 if i > j and min(len(texts[i]), len(texts[j])) >= t * max(len(texts[i]), len(texts[j]))
+                 and levenshtein_similarity(texts[i], texts[j]) >= t}
+        assert len(close) > 10 and close <= got
+
+
+def test_signatures_grow_in_proportion_to_the_text(spark):
+    random.seed(6)
+    counts = []
+    for length in (200, 400, 800):
+        df = spark.createDataFrame([(1, "".join(random.choice("abcdefghij") for _ in range(length)))], "id long, s string")
+        counts.append(_probes(df, "s", 0.85, False, None).count() + _segments(df, "s", 0.85, None).count())
+    assert counts[0] <= 3 * 200 and counts[2] <= 4.5 * counts[0]
+
+
 def test_cover_choice():
     exact = RuleSpec("email", "exact")
     jw = RuleSpec("name", "string", "jarowinkler", 0.8)
