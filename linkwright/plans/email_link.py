@@ -162,7 +162,8 @@ def ranked_ids(df: DataFrame, ids: list[str]) -> DataFrame:
     """Rank 1, 2, 3 ... by total_score desc, then ids asc, without a one-task window.
 
     Rows are range-partitioned on the sort order, numbered within their
-    partition, and shifted by the row counts of the partitions before them.
+    partition, and shifted by the row counts of the partitions before them; they
+    stay in that order.
     """
     order = [F.col("total_score").desc()] + [F.col(c).asc() for c in ids]
     spark = df.sparkSession
@@ -181,7 +182,7 @@ def ranked_ids(df: DataFrame, ids: list[str]) -> DataFrame:
     off = spark.createDataFrame(offsets, "_p long, _off long")
     local = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
     out = ordered.withColumn("_p", part).join(F.broadcast(off), "_p").withColumn("rank", local + F.col("_off") + 1)
-    return out.select(*cols).orderBy("rank")
+    return out.select(*cols)
 
 
 # --- statistics ---------------------------------------------------------------

@@ -121,12 +121,12 @@ def test_feature_means(spark, odd, email_candidates):
 
 
 def test_ranked_results(spark, odd, email_candidates):
-    totals = [(1 + _jw(r[2], r[3]) + _lev(r[4], r[5]) + _lev(r[6], r[7]), r[0], r[1]) for r in email_candidates]
-    best = sorted((-round(t, 9), shop, customer) for t, shop, customer in totals if t >= 2.8)
+    totals = {(r[0], r[1]): 1 + _jw(r[2], r[3]) + _lev(r[4], r[5]) + _lev(r[6], r[7]) for r in email_candidates}
     got = email_link.ranked_results(spark, odd).collect()
-    assert best and sorted(r["rank"] for r in got) == list(range(1, len(best) + 1))
-    by_rank = sorted(got, key=lambda r: r["rank"])
-    assert [(-round(r["total_score"], 9), r["shop_id"], r["crm_id"]) for r in by_rank] == best
+    assert {(r["shop_id"], r["crm_id"]) for r in got} == {pair for pair, total in totals.items() if total >= 2.8}
+    assert [r["rank"] for r in got] == list(range(1, len(got) + 1))
+    assert got == sorted(got, key=lambda r: (-r["total_score"], r["shop_id"], r["crm_id"]))
+    assert all(r["total_score"] == pytest.approx(totals[r["shop_id"], r["crm_id"]]) for r in got)
 
 
 def test_svm_agrees_with_the_reviews(spark, data_root):
