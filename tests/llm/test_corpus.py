@@ -4,6 +4,7 @@ import datetime
 import os
 import random
 import re
+from collections import Counter
 from hashlib import sha256
 
 import numpy as np
@@ -165,6 +166,44 @@ def test_texts_like_the_target_score_lower(spark):
     assert max(rows[i] for i in range(1, 40, 2)) < min(rows[i] for i in range(0, 40, 2)) and rows[40] == rows[41] == 0
 
 
+def test_losses_equal_counting_every_word_and_pair(spark):
+    r = random.Random(5)
+    texts = [" ".join(r.choices(["salt", "tide", "boat", "net", f"rare{i}"], k=12)) for i in range(30)]
+    trusted = set(range(0, 30, 3))
+    counts = []
+    for chosen in (trusted, range(30)):
+        words, pairs = Counter(), Counter()
+        for i in chosen:
+            own = texts[i].split()
+            words.update(own)
+            pairs.update(zip([None, *own], own))
+        counts.append((words, pairs))
+    vocabulary, totals = len(counts[1][0]), [w.total() for w, _ in counts]
+
+    def loss(i, model):
+        own, (words, pairs) = texts[i].split(), counts[model]
+        scale, removed = (1, i in trusted) if model == 0 else (totals[0] / totals[1], True)
+        mine, my_pairs, out = Counter(own), Counter(zip([None, *own], own)), 0
+        for before, word in zip([None, *own], own):
+            single = (scale * (words[word] - removed * mine[word]) + 0.5) / (totals[0] + 0.5 * vocabulary)
+            pair = scale * (pairs[before, word] - removed * my_pairs[before, word])
+            context = scale * (words[before] - removed * mine[before]) if before else 0
+            out -= np.log((pair + 5 * single) / (max(context, pair) + 5))
+        return out / len(own)
+
+    docs = frame(spark, texts)
+    rows = domain_fit.score_against(docs, docs.where("doc_id % 3 = 0")).collect()
+    assert len(rows) == 30
+    for x in rows:
+        assert np.allclose([x["target_loss"], x["background_loss"]], [loss(x["doc_id"], 0), loss(x["doc_id"], 1)])
+
+
+def test_every_trusted_text_is_counted(spark):
+    docs = spark.range(25_000).select(F.col("id").alias("doc_id"), F.lit("salt tide").alias("text"))
+    # With all texts trusted, both models are one.
+    assert domain_fit.score_against(docs, docs).where("abs(score) > 1e-12").isEmpty()
+
+
 # Made-up personal data.
 PERSONAL = ["Mail Bo.X@post.example or bo.x@post.example, call +1 (988) 555-2485 or +1 988 555 2485.", "card 4944339490429605, ip 61.131.143.218",
             "Mrs. Ann Hill met Mr Hill and г-жа Анна Белова", None, "", "version 2.0.1 of 2024-01-02, room 12 345"]
