@@ -25,6 +25,15 @@ from linkwright.session import checkpoint
 
 FEMALE = "Mrs|Ms|Miss|Frau|Mme|Madame|Sra|Señora|г-жа"
 MALE = "Mr|Herr|Monsieur|Sr|Señor|г-н"
+TITLE = rf"(?:{FEMALE}|{MALE}|Dr|Prof)"
+TITLES = rf"(?:{TITLE}(?:\. ?| ))+"
+PARTICLES = "van|von|vom|der|den|de|del|della|di|da|das|do|dos|du|des|la|las|le|los|el|al|bin|bint|ibn|ben|ter|ten|te|zu|zum|zur|af|av|y"
+# A capitalised word, apostrophes inside included ("O'Brien"), the ending of "Smith's" not.
+CAPITALISED = r"\p{Lu}(?:[\p{L}\p{M}]|['’](?![sS](?!\p{L}))(?=\p{L}))+"
+# With particles before it ("van der", "al-", "d'") and further words after hyphens; or an initial.
+NAME_WORD = rf"(?:(?:{PARTICLES}) )*(?:\p{{Ll}}{{1,4}}['’-])?(?!{TITLE}[. ])(?:{CAPITALISED}(?:-[\p{{L}}\p{{M}}]+)*|\p{{Lu}}\.(?:-?\p{{Lu}}\.)*)"
+# The parts of a name that get surrogates: what is capitalised or follows a hyphen.
+NAME_PART = rf"(?<![\p{{L}}\p{{M}}])(?:{CAPITALISED}|\p{{Lu}}|(?<=\p{{L}}-)[\p{{L}}\p{{M}}]+)"
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]++@[\w-]++(?:\.[\w-]++)+",
     "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w.]*\d)",
@@ -33,7 +42,7 @@ PATTERNS = {
     "phone": r"(?<![\w+(.-])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?![\w-])",
     "key": r"(?<!\w)A[KS]IA[0-9A-Z]{16}(?!\w)",
     "secret": r"(?<!\w)(?=[a-f]*+\d)(?=\d*+[a-f])[0-9a-f]{16,}+(?!\w)",
-    "name": rf"(?<!\p{{L}})(?:{FEMALE}|{MALE}|Dr|Prof)\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
+    "name": rf"(?<!\p{{L}}){TITLES}{NAME_WORD}(?: ?(?<=[ .]){NAME_WORD})*",
 }
 ANY = "|".join(PATTERNS.values())
 # No pattern matches a text without a digit and without any of these.
@@ -54,14 +63,26 @@ def kind_of(mention: Column) -> Column:
     return out
 
 
+def _name_of(mention: Column) -> Column:
+    """A name without the forms of address before it."""
+    return F.regexp_replace(mention, f"^{TITLES}", "")
+
+
+def _parts(name: Column) -> Column:
+    return F.regexp_extract_all(name, F.lit(NAME_PART), 0)
+
+
 def entities_of(mention: Column, kind: Column) -> Column:
-    """The entities of one mention as (kind, value): the plain value, or a given and a family name."""
+    """The entities of one mention as (kind, value): the plain value, or each part of a name.
+
+    The last word of a name, with all its hyphened parts, is the family name.
+    """
     entity = lambda k, v: F.struct(k.alias("kind"), v.alias("value"))
-    words = F.split(F.lower(mention), " ")
-    given = F.when(mention.rlike(f"^(?:{FEMALE})\\b"), F.lit("female")).when(
-        mention.rlike(f"^(?:{MALE})\\b"), F.lit("male")).otherwise(F.lit("given"))
-    family = F.array(entity(F.lit("family"), F.element_at(words, -1)))
-    names = F.when(F.size(words) > 2, F.concat(F.array(entity(given, F.element_at(words, 2))), family)).otherwise(family)
+    given = F.when(mention.rlike(rf"^(?:{TITLE}\.? ?)*(?:{FEMALE})\b"), F.lit("female")).when(
+        mention.rlike(rf"^(?:{TITLE}\.? ?)*(?:{MALE})\b"), F.lit("male")).otherwise(F.lit("given"))
+    parts = _parts(_name_of(mention))
+    before = F.size(parts) - F.size(_parts(F.regexp_extract(mention, r"[^ ]+$", 0)))
+    names = F.transform(parts, lambda part, i: entity(F.when(i < before, given).otherwise(F.lit("family")), F.lower(part)))
     plain = F.when(kind.isin("phone", "card", "ssn"), F.regexp_replace(mention, r"\D", "")).when(
         kind == "email", F.lower(mention)).otherwise(mention)
     return F.when(kind == "name", names).otherwise(F.array(entity(kind, plain)))
@@ -128,7 +149,11 @@ def _in_form(shown: Column) -> Column:
     place = lambda i: F.length(F.regexp_replace(F.substring(mention, F.lit(1), i), r"\D", ""))
     spaced = F.array_join(F.transform(F.sequence(F.lit(1), F.length(mention)), lambda i: F.when(
         F.substring(mention, i, F.lit(1)).rlike("[0-9]"), F.substring(first, place(i), F.lit(1))).otherwise(F.substring(mention, i, F.lit(1)))), "")
-    named = F.concat_ws(" ", F.substring_index(mention, " ", 1), F.array_join(F.transform(made, F.initcap), " "))
+    name = _name_of(mention)
+    spelled = F.zip_with(_parts(name), made, lambda part, new: F.when(F.length(part) == 1, F.upper(F.substring(new, 1, 1))).when(
+        part == F.lower(part), new).otherwise(F.initcap(new)))
+    named = F.concat(F.substring(mention, F.lit(1), F.length(mention) - F.length(name)), F.array_join(F.zip_with(
+        F.split(name, NAME_PART, -1), spelled, lambda plain, new: F.concat(plain, F.coalesce(new, F.lit("")))), ""))
     return (F.when(kind.isin("phone", "card", "ssn"), spaced).when(kind == "name", named)
             .when((kind == "email") & (mention == F.upper(mention)), F.upper(first)).otherwise(first))
 

@@ -221,6 +221,18 @@ def test_surrogates_keep_form_and_identity(spark):
     assert family and family[2] == family[3] and rows[3:] == PERSONAL[3:]
 
 
+def test_whole_names_are_replaced(spark):
+    # Made-up names.
+    texts = ["Mr John Paul Smith left", "Mr. Jean-Luc Picard's ship", "Ms O'Brien, Herr Ludwig van der Berg and I", "Prof. Dr. J. R. Hart-Lane. They", "Mr Kim Jong-un I met"]
+    rows = [r["text"] for r in pii_surrogates.replace_personal_data(frame(spark, texts), "key").orderBy("doc_id").collect()]
+    word = r"[A-Z][a-z]+"
+    forms = [f"Mr {word} {word} {word} left", f"Mr. {word}-{word} {word}'s ship", f"Ms {word}, Herr {word} van der {word} and I", f"Prof. Dr. [A-Z]. [A-Z]. {word}-{word}. They",
+             f"Mr {word} {word}-[a-z]+ I met"]
+    for row, form in zip(rows, forms, strict=True):
+        assert re.fullmatch(form, row), row
+    assert not re.search("John|Paul|Smith|Jean|Luc|Picard|Brien|Ludwig|Berg|Hart|Lane|Kim|Jong|un ", " ".join(rows))
+
+
 def test_clashing_surrogates_are_made_anew(spark):
     weak = lambda entity: F.concat(F.lit("s"), entity["attempt"].cast("string"))
     docs = frame(spark, [f"to a{i}@x.example" for i in range(5)])
