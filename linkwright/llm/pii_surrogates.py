@@ -6,7 +6,11 @@ A surrogate is computed from a secret key and the entity's plain value, so
 every mention of an entity gets the same one in all documents, however it is
 spelled (letter case, separators).  It keeps the form: digits, letters and
 separators stay what they are, card numbers stay valid, IP addresses stay in
-range, and names keep script and gender.
+range, and names keep script and gender.  A given name has one gender in all
+documents: that of the forms of address before it, or none if they differ.
+
+Names found after a form of address are also replaced where they stand without
+one in the same document.
 
 Two entities must not share a surrogate, and none may be an entity that really
 occurs.  This is checked over the distinct entities of all documents; those
@@ -17,7 +21,7 @@ Everything is built from Spark's own functions.  Null texts stay null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkwright.llm.documents import table
@@ -183,29 +187,65 @@ def clashing_entities(entities: DataFrame, key: str, maker=surrogate) -> DataFra
         rows = checkpoint(rows.join(lost, ["kind", "value"], "left").select("kind", "value", F.coalesce("again", "attempt").alias("attempt")))
 
 
+def with_settled_kind(entities: DataFrame) -> DataFrame:
+    """Distinct entities with ``settled``, their kind once each given name has one gender."""
+    kind = F.col("kind")
+    is_given = kind.isin("female", "male", "given")
+    gender, name = F.when(kind != "given", kind), Window.partitionBy("value", is_given)
+    least, most = F.min(gender).over(name), F.max(gender).over(name)
+    return entities.withColumn("settled", F.when(~is_given, kind).when(least == most, least).otherwise("given"))
+
+
+def _names_found(mentions: Column, made: Column) -> Column:
+    """(value, made) of each capitalised part, longer than an initial, of the names among the mentions."""
+    pairs = F.flatten(F.zip_with(mentions, made, lambda m, own: F.when(m["kind"] == "name", F.zip_with(
+        _parts(_name_of(m["text"])), own, lambda part, new: F.struct(part.alias("part"), new.alias("made")))).otherwise(F.array())))
+    return F.filter(pairs, lambda p: (F.length(p["part"]) > 1) & (p["part"] != F.lower(p["part"])))
+
+
 def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text", maker=surrogate) -> DataFrame:
     """Per row of ``docs``: doc_id, the text with surrogates, and how many mentions were replaced."""
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).withColumn("mentions", _mentions(F.col("text")))
     parts = F.flatten(F.transform("mentions", lambda m: entities_of(m["text"], m["kind"])))
-    clashes = clashing_entities(rows.select(F.inline(parts)).distinct(), key, maker)
-    attempts = F.create_map().cast("map<string,int>")
-    if not clashes.isEmpty():
-        # Attempts travel with the documents that need them.
+    found = with_settled_kind(checkpoint(rows.select(F.inline(parts)).distinct()))
+    clashes = clashing_entities(found.select(F.col("settled").alias("kind"), "value").distinct(), key, maker)
+    changes = checkpoint(found.join(clashes.withColumnRenamed("kind", "settled"), ["settled", "value"], "left")
+                         .where("attempt is not null or settled != kind").select("kind", "value", "settled", F.coalesce("attempt", F.lit(0)).alias("attempt")))
+    changed = F.create_map().cast("map<string,struct<settled:string,attempt:int>>")
+    if not changes.isEmpty():
+        # Changes travel with the documents that need them.
         row_key = F.xxhash64("doc_id", "text")
-        needed = rows.select(row_key.alias("_row"), F.inline(parts)).distinct().join(clashes, ["kind", "value"])
-        needed = needed.groupBy("_row").agg(F.map_from_entries(F.collect_list(F.struct(F.concat_ws(":", "kind", "value"), "attempt"))).alias("attempts"))
+        needed = rows.select(row_key.alias("_row"), F.inline(parts)).distinct().join(changes, ["kind", "value"])
+        needed = needed.groupBy("_row").agg(F.map_from_entries(F.collect_list(F.struct(
+            F.concat_ws(":", "kind", "value"), F.struct("settled", "attempt")))).alias("changed"))
         rows = rows.withColumn("_row", row_key).join(needed, "_row", "left")
-        attempts = F.coalesce("attempts", attempts)
+        changed = F.coalesce("changed", changed)
+
+    def settled(entity: Column) -> Column:
+        change = F.try_element_at(changed, F.concat_ws(":", entity["kind"], entity["value"]))
+        return keyed(F.coalesce(change["settled"], entity["kind"]), entity["value"], F.coalesce(change["attempt"], F.lit(0)), key)
 
     # One column per step, so that no step is computed again for each sign of the next.
-    rows = rows.withColumn("entities", F.transform("mentions", lambda m: F.transform(entities_of(m["text"], m["kind"]), lambda e: keyed(
-        e["kind"], e["value"], F.coalesce(F.try_element_at(attempts, F.concat_ws(":", e["kind"], e["value"])), F.lit(0)), key))))
+    rows = rows.withColumn("entities", F.transform("mentions", lambda m: F.transform(entities_of(m["text"], m["kind"]), settled)))
     rows = rows.withColumn("made", F.transform("entities", lambda own: F.transform(own, maker)))
     rows = rows.withColumn("shown", F.zip_with("mentions", "made", lambda m, made: F.struct(m["text"].alias("text"), m["kind"].alias("kind"), made.alias("made"), made[0].alias("first"))))
     rows = rows.withColumn("shown", F.transform("shown", _in_form))
-    text = F.array_join(F.zip_with(F.split("text", ANY, -1), "shown", lambda plain, made: F.concat(plain, F.coalesce(made, F.lit("")))), "")
+    rows = rows.withColumn("names", _names_found(F.col("mentions"), F.col("made"))).withColumn("plain", F.when(F.size("mentions") > 0, F.split("text", ANY, -1)))
+    rows = rows.withColumn("spellings", F.concat_ws("|", F.array_distinct(F.flatten(F.transform("names", lambda n: F.array(n["part"], F.initcap(n["part"]), F.upper(n["part"])))))))
+    untitled = F.concat(F.lit(r"(?<![\p{L}\p{M}])(?:"), F.col("spellings"), F.lit(r")(?![\p{L}\p{M}])"))
+    again = F.when(F.size("names") > 0, F.transform("plain", lambda p: F.regexp_extract_all(p, untitled, F.lit(0))))
+    rows = rows.withColumn("again", again)
+
+    def renamed(name: Column) -> Column:
+        made = F.filter("names", lambda n: F.lower(n["part"]) == F.lower(name))[0]["made"]
+        return F.when(name == F.upper(name), F.upper(made)).otherwise(F.initcap(made))
+
+    plain = F.when(F.size("names") > 0, F.zip_with("plain", "again", lambda p, names: F.array_join(F.zip_with(
+        F.split(p, untitled, F.lit(-1)), F.transform(names, renamed), lambda rest, new: F.concat(rest, F.coalesce(new, F.lit("")))), ""))).otherwise(F.col("plain"))
+    rows = rows.withColumn("plain", plain)
+    text = F.array_join(F.zip_with("plain", "shown", lambda plain, made: F.concat(plain, F.coalesce(made, F.lit("")))), "")
     return rows.select("doc_id", F.when(F.size("mentions") > 0, text).otherwise(F.col("text")).alias("text"),
-                       F.greatest(F.size("mentions"), F.lit(0)).alias("replaced"))
+                       (F.greatest(F.size("mentions"), F.lit(0)) + F.greatest(F.size(F.flatten("again")), F.lit(0))).alias("replaced"))
 
 
 def documents_without_personal_data(spark: SparkSession, folder: str, key: str = "change-this-key") -> DataFrame:

@@ -233,6 +233,16 @@ def test_whole_names_are_replaced(spark):
     assert not re.search("John|Paul|Smith|Jean|Luc|Picard|Brien|Ludwig|Berg|Hart|Lane|Kim|Jong|un ", " ".join(rows))
 
 
+def test_mentions_of_one_person_agree(spark):
+    # Made-up names.
+    texts = ["Mrs Anna Hill came. Hill said that ANNA and Hillary climb a hill.", "Dr Anna Hill", "Hill", "Mr Kim Day, Ms Kim Day"]
+    rows = {r["doc_id"]: r for r in pii_surrogates.replace_personal_data(frame(spark, texts), "key").collect()}
+    given, family = re.fullmatch(r"Dr (\w+na) (\w+)", rows[1]["text"]).groups()
+    assert rows[0]["text"] == f"Mrs {given} {family} came. {family} said that {given.upper()} and Hillary climb a hill." and rows[0]["replaced"] == 3
+    assert rows[2]["text"] == "Hill" and rows[2]["replaced"] == 0
+    assert re.fullmatch(r"Mr (\w+ \w+), Ms \1", rows[3]["text"])
+
+
 def test_clashing_surrogates_are_made_anew(spark):
     weak = lambda entity: F.concat(F.lit("s"), entity["attempt"].cast("string"))
     docs = frame(spark, [f"to a{i}@x.example" for i in range(5)])
