@@ -4,7 +4,7 @@ Words fall into classes: insult, threat, target (a person addressed or spoken
 of), negation, reporting verb.  One small transducer per phenomenon rewrites
 the class sequence of a clause: an insult after a target becomes aimed, one in
 the scope of a negation negated, one in reported speech reported, and a threat
-counts when a target follows.  The transducers are composed into one machine,
+counts when a target follows, as negated if it was denied.  The transducers are composed into one machine,
 which gives each matched clause a weight; words outside such patterns weigh
 nothing.
 
@@ -86,11 +86,12 @@ class Composed:
 def grammar() -> Composed:
     scope = {(0, "negation"): (NEGATION_SCOPE, "word")}
     scope |= {(left, "insult"): (left - 1, "negated") for left in range(1, NEGATION_SCOPE + 1)}
-    scope |= {(left, "waiting"): (left - 1, "word") for left in range(1, NEGATION_SCOPE + 1)}
+    scope |= {(left, "threat"): (left - 1, "denied") for left in range(1, NEGATION_SCOPE + 1)}
     return Composed([
-        # A threat waits for its target.
-        Transducer({(0, "threat"): (1, "waiting"), (1, "target"): (0, "threat")}),
         Transducer(scope, rest=lambda left: max(0, left - 1)),
+        # A threat waits for its target in state 1, a denied one in state 2; one that is meant outweighs one that is denied.
+        Transducer({(0, "threat"): (1, "waiting"), (1, "threat"): (1, "waiting"), (2, "threat"): (1, "waiting"), (1, "target"): (0, "threat"),
+                    (0, "denied"): (2, "waiting"), (1, "denied"): (1, "waiting"), (2, "denied"): (2, "waiting"), (2, "target"): (0, "negated")}),
         Transducer({(0, "report"): (1, "word"), (1, "insult"): (1, "reported"), (1, "threat"): (1, "reported")}),
         Transducer({(0, "target"): (1, "word"), (1, "insult"): (1, "aimed")}),
     ])

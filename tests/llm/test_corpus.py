@@ -137,6 +137,8 @@ def test_grammar_reads_clauses():
     assert weight("a fine day") == 0 and weight("idiot") == 1.0 and weight("you idiot") == 1.5
     assert weight("not an idiot") == 0.4 and weight("she said idiot") == 0.6
     assert weight("i will hurt you") == 2.0 and weight("shoes hurt. you know") == 0
+    assert weight("i will not hurt you") == 0.4 and weight("never burn them") == 0.4
+    assert weight("burn or hurt") == 0 and weight("burn or hurt you") == 2.0 and weight("not hurt but kill you") == 2.0
 
 
 # Some toxic texts have their words replaced by filler, so no score can tell them.
