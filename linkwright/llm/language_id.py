@@ -27,7 +27,6 @@ from linkwright.llm.documents import held_out, map_texts, release_memory, slices
 
 BUCKETS = 1 << 16
 SEGMENT_CHARS = 64
-MAX_LANGUAGES = 4          # greatest size of a document's language set
 PENALTY = 12.0             # log likelihood that one more language has to earn
 UNDETERMINED = "und"
 
@@ -120,7 +119,11 @@ def infer(texts: list[str], log_prob: np.ndarray) -> tuple[np.ndarray, np.ndarra
     full, _ = _mixture(lik, top, doc, first, np.full((len(texts), n), 1 / n), 8)
     rank = np.argsort(np.argsort(-full, axis=1, kind="stable"), axis=1)
     best, shares = np.full(len(texts), -np.inf), full
-    for k in range(1, min(n, MAX_LANGUAGES) + 1):
+    # No set is likelier than each segment under its own best language.
+    ceiling = np.add.reduceat(top, first)
+    for k in range(1, n + 1):
+        if not (ceiling - PENALTY * k > best).any():
+            break
         start = np.where(rank < k, full + 1e-6, 0)
         share, value = _mixture(lik, top, doc, first, start / start.sum(axis=1, keepdims=True), 1 if k == 1 else 5)
         better = value - PENALTY * k > best

@@ -131,6 +131,15 @@ def test_languages_and_their_mixtures(spark, odd):
     assert {r["lang_pred"] for r in language_id.identify(odd, *language_id.learn(odd)).collect()} == {"und"}
 
 
+def test_all_languages_of_a_text_are_found(spark):
+    # Made-up languages, each with letters of its own.
+    texts = ["".join(random.Random(i).choices(letters + " ", k=640)) for i, letters in enumerate(["abcd", "efgh", "ijkl", "mnop", "qrst", "uvwx"])]
+    docs = frame(spark, [*texts, "".join(texts)])
+    model = language_id.learn(docs.where("doc_id < 6").withColumn("lang", F.concat(F.lit("l"), "doc_id")))
+    row = language_id.identify(docs, *model).where("doc_id = 6").first()
+    assert sorted(row["languages"]) == [f"l{i}" for i in range(6)] and abs(row["score"] - 1 / 6) < 0.05
+
+
 def test_grammar_reads_clauses():
     model = toxicity.ToxicGrammar({"idiot"})
     weight = lambda text: model.measure(text)[1]
