@@ -60,16 +60,14 @@ def numbered(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
 
 def with_siblings(nodes: DataFrame) -> DataFrame:
     """Each node with the hashes ``before`` and ``after`` it in its run, joined to one text each."""
-    slot = F.col("place") % RUN
-    others = nodes.select(F.col("branch").alias("_branch"), F.col("place").alias("_place"), F.col("node").alias("_node"))
-    for shift in range(1, RUN):
-        sibling = others.withColumnRenamed("_node", f"_sibling{shift}")
-        wanted = F.col("place") - slot + (slot + shift) % RUN
-        nodes = nodes.join(sibling, (F.col("branch") == F.col("_branch")) & (wanted == F.col("_place")), "left").drop("_branch", "_place")
+    others, shifts = nodes.selectExpr("branch as _branch", "place as _place", "node as _node"), range(1, RUN)
+    for shift in shifts:
+        sibling = f"place - place % {RUN} + (place % {RUN} + {shift}) % {RUN}"
+        nodes = nodes.join(others.withColumnRenamed("_node", f"_sibling{shift}").hint("merge"), F.expr(f"branch = _branch and {sibling} = _place"), "left")
+        nodes = nodes.drop("_branch", "_place")
     # A shift past the end of the run comes round to the nodes before this one; either way they are in order.
-    side = lambda passed: F.concat(*[F.when((slot + shift >= RUN) == passed, F.col(f"_sibling{shift}")).otherwise("") for shift in range(1, RUN)])
-    nodes = nodes.fillna("", [f"_sibling{shift}" for shift in range(1, RUN)])
-    return nodes.withColumns({"before": side(True), "after": side(False)}).drop(*[f"_sibling{shift}" for shift in range(1, RUN)])
+    side = lambda test: F.expr("concat(" + ", ".join(f"if(place % {RUN} + {shift} {test} {RUN}, ifnull(_sibling{shift}, ''), '')" for shift in shifts) + ")")
+    return nodes.withColumns({"before": side(">="), "after": side("<")}).drop(*[f"_sibling{shift}" for shift in shifts])
 
 
 def levels(leaves: DataFrame) -> list[DataFrame]:
@@ -83,9 +81,8 @@ def levels(leaves: DataFrame) -> list[DataFrame]:
     while most:
         dealt = (lambda level: level.coalesce(1)) if rows <= NODES_PER_TASK else (lambda level: level)
         out.append(dealt(checkpoint(with_siblings(dealt(nodes)))))
-        first = out[-1].where((F.col("size") > 1) & (F.col("place") % RUN == 0))
-        up = lambda c: F.floor((F.col(c) + (RUN - 1)) / RUN).cast("bigint")
-        nodes = first.select("branch", up("place").alias("place"), up("size").alias("size"), digest(F.col("node"), F.col("after")).alias("node"))
+        first = out[-1].where(f"size > 1 and place % {RUN} = 0")
+        nodes = first.selectExpr("branch", f"place div {RUN} as place", f"(size + {RUN - 1}) div {RUN} as size", "sha2(concat(node, after), 256) as node")
         most, rows = -(-most // RUN) if most > 1 else 0, rows // RUN + branches
     return out
 
@@ -94,12 +91,11 @@ def with_paths(tree: list[DataFrame]) -> DataFrame:
     """The lowest level with each node's ``path``: its siblings, level by level up to the branch's root."""
     above = None
     for level in reversed(tree):
-        own = F.when(F.col("size") > 1, F.array(F.struct("before", "after"))).otherwise(F.array().cast(PATH))
-        rows = level.withColumn("path", own).drop("before", "after")
+        rows = level.withColumn("path", F.expr(f"cast(if(size > 1, array(struct(before, after)), array()) as {PATH})")).drop("before", "after")
         if above is not None:
-            rows = rows.join(above, (F.col("branch") == F.col("_branch")) & (F.floor(F.col("place") / RUN) == F.col("_place")) & (F.col("size") > 1), "left")
-            rows = rows.withColumn("path", F.concat("path", F.coalesce("_path", F.array().cast(PATH)))).drop("_branch", "_place", "_path")
-        above = rows.select(F.col("branch").alias("_branch"), F.col("place").alias("_place"), F.col("path").alias("_path"))
+            rows = rows.join(above.hint("merge"), F.expr(f"branch = _branch and place div {RUN} = _place and size > 1"), "left")
+            rows = rows.withColumn("path", F.expr("if(_path is null, path, concat(path, _path))")).drop("_branch", "_place", "_path")
+        above = rows.selectExpr("branch as _branch", "place as _place", "path as _path")
     return rows
 
 
