@@ -171,35 +171,39 @@ def _distance_sq(features: list[str], centre: np.ndarray):
     return sum((F.col(f) - F.lit(float(centre[j]))) ** 2 for j, f in enumerate(features))
 
 
+def _nearer(features: list[str], centres: np.ndarray):
+    """Number of the nearer centre; a tie goes to the first."""
+    return F.when(_distance_sq(features, centres[1]) < _distance_sq(features, centres[0]), 1).otherwise(0)
+
+
 def fit_kmeans(scored: DataFrame, features: list[str], *, binary: bool = True,
                max_rounds: int = KMEANS_MAX_ROUNDS) -> KMeansModel:
     """Fit two centres.  Binary features: on the 2^k histogram; otherwise each
-    round is one Spark aggregate over the (checkpointed) feature rows."""
+    round is one Spark aggregate over the (checkpointed) feature rows, and the
+    last is the one in which no row changes its centre."""
     if binary:
         x, n = _collect_histogram(binary_histogram(scored, features), features)
         return fit_kmeans_histogram(x, n, features, max_rounds)
     pts = checkpoint(scored.select(*features))
     k = len(features)
     centres = np.array([[KMEANS_START[0]] * k, [KMEANS_START[1]] * k], dtype=np.float64)
-    rounds = 0
+    # Sums of whole multiples of 10^-15 don't depend on the order of the rows.
+    sums = [F.sum(F.col(f).cast("decimal(20,15)")).alias(f) for f in features]
+    before, rounds = F.lit(-1), 0
     while rounds < max_rounds:
         rounds += 1
-        cluster = F.when(_distance_sq(features, centres[1]) < _distance_sq(features, centres[0]), 1).otherwise(0)
-        rows = pts.groupBy(cluster.alias("_c")).agg(*[F.avg(f).alias(f) for f in features]).collect()
-        new = centres.copy()
-        for r in rows:
-            new[r["_c"]] = [r[f] for f in features]
-        if np.array_equal(new, centres):
+        now = _nearer(features, centres)
+        rows = pts.groupBy(now.alias("_c")).agg(*sums, F.count(F.lit(1)).alias("_n"), F.count(F.when(now != before, 1)).alias("_moved")).collect()
+        if not any(r["_moved"] for r in rows):
             break
-        centres = new
+        before, centres = now, centres.copy()
+        for r in rows:
+            centres[r["_c"]] = [float(r[f] / r["_n"]) for f in features]
     return KMeansModel(features, centres, rounds)
 
 
 def apply_kmeans(scored: DataFrame, model: KMeansModel) -> DataFrame:
-    c = model.centres
-    f = model.features
-    cluster = F.when(_distance_sq(f, c[1]) < _distance_sq(f, c[0]), 1).otherwise(0)
-    return scored.withColumn("is_match", cluster == F.lit(model.match_centre))
+    return scored.withColumn("is_match", _nearer(model.features, model.centres) == F.lit(model.match_centre))
 
 
 # ---------------------------------------------------------------------------

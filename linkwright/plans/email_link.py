@@ -144,6 +144,12 @@ def sum_greater_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ids(kept).select("shop_id", "crm_id", "total_score")
 
 
+def kmeans_raw_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw similarities split by two-centre k-means; the pairs of the higher centre match."""
+    kept = jobs.apply_classifier(_scored(spark, data_dir, RAW_RULES), RAW_RULES, ClassifierSpec("kmeans"))
+    return _ids(kept).select("shop_id", "crm_id", "total_score")
+
+
 def match_quality_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality band of every candidate pair from its raw-similarity ratio."""
     labelled = jobs.add_labels(_scored(spark, data_dir, RAW_RULES), RAW_RULES, dedup=False)

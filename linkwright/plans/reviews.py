@@ -52,6 +52,40 @@ def svm_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(F.col("id_l").alias("shop_id"), F.col("id_r").alias("crm_id"), "is_match", "total_score")
 
 
+# --- choosing a score threshold ------------------------------------------------------
+
+THRESHOLDS = (0.25, 0.5, 0.75, 1.0)
+
+
+def threshold_review(scored: DataFrame, labels: DataFrame, n_rules: int, thresholds=THRESHOLDS) -> DataFrame:
+    """Matches, precision and recall at each share of the highest possible score.
+
+    ``scored`` has every candidate (id_l, id_r, total_score), ``labels`` reviewed
+    pairs (id_l, id_r, is_match), candidates or not.  Both are counted once, by
+    score and label; all thresholds read those few counts.
+    """
+    spark = scored.sparkSession
+    counts = (scored.select("id_l", "id_r", "total_score").join(labels, ["id_l", "id_r"], "full")
+              .groupBy("total_score", "is_match").agg(F.count(F.lit(1)).alias("n")))
+    cuts = F.explode(F.array(*[F.lit(float(t)) for t in thresholds])).alias("threshold")
+    kept = F.coalesce(F.col("total_score") >= F.col("threshold") * n_rules, F.lit(False))
+    count = lambda chosen: F.coalesce(F.sum(F.when(chosen, F.col("n"))), F.lit(0)).cast("bigint")
+    true, false = F.col("is_match") == F.lit(True), F.col("is_match") == F.lit(False)
+    rows = counts.select("*", cuts).groupBy("threshold").agg(
+        count(kept).alias("matches"), count(kept & true).alias("true_matches"), count(kept & false).alias("false_matches"),
+        count(~kept & true).alias("missed_matches"))
+    wanted = spark.createDataFrame([(float(t),) for t in thresholds], "threshold double")
+    rows = wanted.join(rows, "threshold", "left").fillna(0)
+    share = lambda other: F.when(F.col("true_matches") + F.col(other) > 0, F.col("true_matches") / (F.col("true_matches") + F.col(other)))
+    return rows.withColumns({"precision": share("false_matches"), "recall": share("missed_matches")})
+
+
+def link_threshold_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The e-mail link's candidates against the current clerical labels."""
+    labels = review_labels_latest(spark, data_dir).select(F.col("user_id").alias("id_l"), F.col("customer_id").alias("id_r"), "is_match")
+    return threshold_review(email_link._scored(spark, data_dir), labels, len(email_link.RULES))
+
+
 # --- SQL statement of the exact result (over tables registered by name) ------------
 
 LATEST_REVIEW_LABELS_SQL = """
