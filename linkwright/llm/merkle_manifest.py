@@ -10,7 +10,8 @@ Each level is a table of nodes.  A node finds its siblings by equijoins with tha
 same table: its place in the run and a shift give their numbers.  Then the first
 node of every run emits the parent.  So a level is three times smaller than the
 one below, no run or group is ever gathered in one task, and a group may hold any
-share of the rows.
+share of the rows.  Once a level has no more than NODES_PER_TASK nodes, one task
+joins it and all levels above it in the same way.
 
 A row's proof is the siblings on its way to the root.  They are handed down from
 the top, so that only the lowest level carries a row per document.
@@ -22,13 +23,18 @@ no rows and no root.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from hashlib import sha256
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkwright.session import checkpoint, shuffle_partitions
 
 RUN = 3
-NODES_PER_TASK = 50_000    # a level of no more nodes is joined in one task, without a shuffle
+NODES_PER_TASK = 50_000
 PATH = "array<struct<before:string,after:string>>"
 
 
@@ -70,33 +76,52 @@ def with_siblings(nodes: DataFrame) -> DataFrame:
     return nodes.withColumns({"before": side(">="), "after": side("<")}).drop(*[f"_sibling{shift}" for shift in shifts])
 
 
-def levels(leaves: DataFrame) -> list[DataFrame]:
-    """All levels from the leaves up, as (branch, place, size, node, before, after).
+def last_levels(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The path and root of each node of a small level, from the same joins in memory."""
+    level, tree = pd.concat([pd.DataFrame(columns=["branch", "place", "size", "node"]), *frames]), []
+    while len(level):
+        branch, place, size, node = (level[c].to_numpy() for c in ("branch", "place", "size", "node"))
+        slot, known = place % RUN, pd.Series(node, index=[branch, place])
+        before, after = np.full(len(level), "", object), np.full(len(level), "", object)
+        for shift in range(1, RUN):
+            sibling = known.reindex([branch, place - slot + (slot + shift) % RUN]).fillna("").to_numpy()
+            before, after = before + np.where(slot + shift >= RUN, sibling, ""), after + np.where(slot + shift < RUN, sibling, "")
+        tree.append((branch, place, size, node, before, after))
+        first = np.flatnonzero((size > 1) & (slot == 0))
+        parents = [sha256((node[i] + after[i]).encode()).hexdigest() for i in first]
+        level = pd.DataFrame({"branch": branch[first], "place": place[first] // RUN, "size": -(-size[first] // RUN), "node": parents})
+    above: dict = {}
+    for level in reversed(tree):
+        own = {}
+        for branch, place, size, node, before, after in zip(*level):
+            path, root = above[branch, place // RUN] if size > 1 else ([], node)
+            own[branch, place] = ([{"before": before, "after": after}, *path] if size > 1 else path, root)
+        above = own
+    if above:
+        yield pd.DataFrame([(*key, *value) for key, value in above.items()], columns=["_branch", "_place", "_path", "_root"])
+
+
+def climb(leaves: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``leaves`` with the ``path`` of each to the ``root`` of its branch, and the root of each branch (branch, root).
 
     ``leaves`` has a ``branch``, the ``place`` of each node in it, its ``size`` and the hash ``node``.
-    The last level that a branch has is its root, of size 1.
     """
-    out, nodes = [], leaves
-    most, rows, branches = leaves.agg(F.coalesce(F.max("size"), F.lit(0)), F.count(F.lit(1)), F.count(F.when(F.col("place") == 0, 1))).first()
-    while most:
-        dealt = (lambda level: level.coalesce(1)) if rows <= NODES_PER_TASK else (lambda level: level)
-        out.append(dealt(checkpoint(with_siblings(dealt(nodes)))))
-        first = out[-1].where(f"size > 1 and place % {RUN} = 0")
-        nodes = first.selectExpr("branch", f"place div {RUN} as place", f"(size + {RUN - 1}) div {RUN} as size", "sha2(concat(node, after), 256) as node")
-        most, rows = -(-most // RUN) if most > 1 else 0, rows // RUN + branches
-    return out
-
-
-def with_paths(tree: list[DataFrame]) -> DataFrame:
-    """The lowest level with each node's ``path``: its siblings, level by level up to the branch's root."""
-    above = None
+    tree, nodes, unfinished = [], leaves, f"size > {RUN} and place % {RUN} = 0"
+    while nodes.count() > NODES_PER_TASK:
+        tree.append(checkpoint(with_siblings(nodes)).withColumn("root", F.expr(f"case when size = 1 then node when size <= {RUN} then sha2(concat(before, node, after), 256) end")))
+        nodes = tree[-1].where(unfinished).selectExpr("branch", f"place div {RUN} as place", f"(size + {RUN - 1}) div {RUN} as size", "sha2(concat(node, after), 256) as node")
+    above = checkpoint(nodes.select("branch", "place", "size", "node").coalesce(1).mapInPandas(last_levels, f"_branch string, _place bigint, _path {PATH}, _root string"))
+    roots = above.where("_place = 0").selectExpr("_branch as branch", "_root as root")
+    if not tree:
+        joined = leaves.join(above, F.expr("branch = _branch and place = _place"))
+        return joined.withColumnsRenamed({"_path": "path", "_root": "root"}).drop("_branch", "_place"), roots
     for level in reversed(tree):
-        rows = level.withColumn("path", F.expr(f"cast(if(size > 1, array(struct(before, after)), array()) as {PATH})")).drop("before", "after")
-        if above is not None:
-            rows = rows.join(above.hint("merge"), F.expr(f"branch = _branch and place div {RUN} = _place and size > 1"), "left")
-            rows = rows.withColumn("path", F.expr("if(_path is null, path, concat(path, _path))")).drop("_branch", "_place", "_path")
-        above = rows.selectExpr("branch as _branch", "place as _place", "path as _path")
-    return rows
+        roots = roots.unionAll(level.where("place = 0 and root is not null").select("branch", "root"))
+        found = level.join(above, F.expr(f"branch = _branch and place div {RUN} = _place and size > {RUN}"), "left").drop("_branch", "_place")
+        found = found.withColumns({"path": F.expr(f"cast(concat(if(size > 1, array(struct(before, after)), array()), ifnull(_path, array())) as {PATH})"),
+                                   "root": F.coalesce("root", "_root")}).drop("before", "after", "_path", "_root")
+        above = found.selectExpr("branch as _branch", "place as _place", "path as _path", "root as _root")
+    return found, roots
 
 
 def folded(leaf: Column, path: Column) -> Column:
@@ -114,19 +139,12 @@ def manifest(docs: DataFrame, columns: list[str], id_col: str = "doc_id", group_
     branch = F.coalesce(F.concat(F.lit("+"), F.col(group_col).cast("string")), F.lit(""))
     leaves = checkpoint(docs.select(branch.alias("branch"), F.col(id_col).alias("doc_id"), leaf_hash([F.col(c) for c in columns]).alias("node"),
                                     *[value.alias(name) for name, value in more.items()]))
-    tree = levels(numbered(leaves, "branch", ["doc_id", "node"]))
-    if not tree:
-        return docs.sparkSession.createDataFrame([], leaves.select(F.col("doc_id"), *[F.col("node").alias(c) for c in ("leaf", "subroot", "root")],
-                                                                   F.array().cast(PATH).alias("path"), *more).schema)
-    subroots = None
-    for level in tree:
-        own = level.where("size = 1").select(F.lit("").alias("branch"), F.col("branch").alias("group"), "node")
-        subroots = own if subroots is None else subroots.unionAll(own)
-    crown = levels(numbered(subroots, "branch", ["group"]))
-    root = crown[-1].first()["node"]
-    tops = with_paths(crown).select(F.col("group").alias("branch"), F.col("node").alias("subroot"), F.col("path").alias("top"))
-    rows = with_paths(tree).join(tops, "branch")
-    return rows.select("doc_id", F.col("node").alias("leaf"), "subroot", F.lit(root).alias("root"), F.concat("path", "top").alias("path"), *more)
+    rows, subroots = climb(numbered(leaves, "branch", ["doc_id", "node"]))
+    groups = subroots.select(F.lit("").alias("branch"), F.col("branch").alias("group"), F.col("root").alias("node"))
+    tops, _ = climb(numbered(groups, "branch", ["group"]))
+    tops = tops.select(F.col("group").alias("branch"), F.col("path").alias("top"), F.col("root").alias("_root"))
+    rows = rows.withColumnRenamed("root", "subroot").join(tops, "branch")
+    return rows.select("doc_id", F.col("node").alias("leaf"), "subroot", F.col("_root").alias("root"), F.concat("path", "top").alias("path"), *more)
 
 
 def proof_digest(path: Column) -> Column:

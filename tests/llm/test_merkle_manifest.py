@@ -5,6 +5,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
+from linkwright.llm import merkle_manifest
 from linkwright.llm.merkle_manifest import leaf_hash, manifest, proof_digest, verified
 
 SCHEMA = "doc_id long, source string, text string, node string, branch string"
@@ -46,8 +47,10 @@ def plain_manifest(rows):
     return [(leaf, t[-1][0], top[-1][0], plain_path(t, i) + plain_path(top, j)) for j, t in enumerate(trees) for i, leaf in enumerate(t[0])]
 
 
+@pytest.mark.parametrize("in_memory", [50_000, 8])
 @pytest.mark.parametrize("shares", [{"a": 1}, {None: 1, "": 2, "ä": 3, "z": 4, "b": 29, "B": 10}])
-def test_equals_a_plain_tree(spark, shares):
+def test_equals_a_plain_tree(spark, shares, in_memory, monkeypatch):
+    monkeypatch.setattr(merkle_manifest, "NODES_PER_TASK", in_memory)
     rows = [(i * 7 % 101, source, f"text {i}") for source, n in shares.items() for i in range(n)]
     rows += [(None, "a", None), (None, "a", ""), (3, "a", "same"), (3, "a", "same"), (4, "a", "long \n" * 50_000)] if len(shares) > 1 else []
     docs = spark.createDataFrame([(*r, "x", "y") for r in rows], SCHEMA)
