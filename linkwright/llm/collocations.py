@@ -41,7 +41,7 @@ LEAST_COUNT = 100
 ABSORBED = 100               # percent of a phrase's occurrences in a longer one that make it superfluous
 TOP = 2_000                  # phrases reported per language
 MARKS = 1 << 27              # bits of the bitmap of frequent pairs, 16 MB
-TASK_WORDS = 4_000_000       # words counted or sorted at once
+TASK_WORDS = 1_500_000       # words counted or sorted at once
 RANGE_WORDS = 2_000_000      # words of text per range of the united automaton
 
 
@@ -223,6 +223,8 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     lang = F.coalesce(F.col(lang_col), F.lit("und"))
     source = docs.select(F.xxhash64(lang).alias("language"), F.col(text_col).alias("text"))
     counted = source.mapInArrow(over_words(count_words_and_pairs), "code bigint, n bigint")
+    # Each task has added up its own rows, so they are dealt out before the next sum.
+    counted = counted.repartition(shuffle_partitions(spark), "code")
     frequent = checkpoint(counted.groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT))
     totals = docs.select(lang.alias("lang")).distinct().withColumn("code", F.xxhash64("lang")).join(frequent, "code")
     totals = totals.select("lang", F.col("code").alias("language"), F.col("n").alias("total"))
