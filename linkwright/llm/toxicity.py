@@ -5,8 +5,9 @@ of), negation, reporting verb.  One small transducer per phenomenon rewrites
 the class sequence of a clause: an insult after a target becomes aimed, one in
 the scope of a negation negated, one in reported speech reported, and a threat
 counts when a target follows, as negated if it was denied.  The transducers are composed into one machine,
-which gives each matched clause a weight; words outside such patterns weigh
-nothing.
+which gives each matched clause a weight.  An insult makes a pattern by itself, since
+it may stand before its target or name nobody ("what an idiot"); with a target before
+it, it weighs more.  All other words weigh nothing outside a pattern.
 
 The insults are learned from labelled documents: words and word beginnings that
 occur in several toxic documents and hardly elsewhere.  Near copies teach once,
@@ -30,7 +31,6 @@ from pyspark.sql import functions as F
 from linkwright.llm.documents import fit_logistic, held_out, labelled_sample, logistic, map_texts, table
 
 TRAINING_DOCS = 10_000
-LEXICON_SIZE = 2_000
 BEGINNINGS = range(4, 9)   # lengths of word beginnings that can be learned
 LEAST_TOXIC = 5            # distinct toxic documents that a learned word needs
 LEAST_SHARE = 0.7          # and the toxic share of the documents that have it
@@ -130,9 +130,9 @@ class ToxicGrammar:
             start = end - length + 1
             if start <= done or (start and text[start - 1].isalpha()):
                 continue
-            stop = CLAUSE_END.search(text, end)
+            stop, before = CLAUSE_END.search(text, end), done
             done = stop.start() if stop else len(text)
-            first = max(text.rfind(mark, 0, start) for mark in ".!?;:\n") + 1
+            first = max(before, *(text.rfind(mark, max(0, before), start) for mark in ".!?;:\n")) + 1
             weight = self._machine.weigh(map(self.word_class, WORD.findall(text, first, done)))
             if weight > 0:
                 weights.append(weight)
@@ -150,17 +150,18 @@ def _features(texts: list[str]) -> dict:
         words = WORD.findall(text.lower())
         distinct = set(words)
         out.append(sorted(distinct | {w[:n] for w in distinct for n in BEGINNINGS if len(w) > n}))
-        marks.append(min((xxhash.xxh64_intdigest(" ".join(s)) >> 1 for s in zip(words, words[1:], words[2:])), default=0))
+        marks.append(min((xxhash.xxh64_intdigest(" ".join(s)) >> 1 for s in zip(words, words[1:], words[2:])),
+                         default=xxhash.xxh64_intdigest(" ".join(words)) >> 1))
     return {"features": out, "mark": marks}
 
 
 def learn_insults(sample: DataFrame) -> set[str]:
-    """Words and beginnings that mark toxic documents, at most ``LEXICON_SIZE``."""
-    found = map_texts(sample, _features, "features array<string>, mark bigint", keep=("toxic",)).dropDuplicates(["mark", "toxic"])
+    """Words and beginnings that mark toxic documents; of near copies the one with the least words counts."""
+    found = map_texts(sample, _features, "features array<string>, mark bigint", keep=("toxic",)).groupBy("mark", "toxic").agg(F.min("features").alias("features"))
     counts = found.select("toxic", F.explode("features").alias("word")).groupBy("word").agg(
         F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("n"))
     telling = counts.where((F.col("toxic") >= LEAST_TOXIC) & (F.col("toxic") >= LEAST_SHARE * F.col("n")) & (F.length("word") >= 4))
-    words = {r["word"] for r in telling.orderBy(F.desc("toxic"), "word").limit(LEXICON_SIZE).collect()}
+    words = {r["word"] for r in telling.select("word").collect()}
     # A beginning stands for the words that start with it.
     return {w for w in words if not any(w[:n] in words for n in BEGINNINGS if len(w) > n)} | INSULTS
 
