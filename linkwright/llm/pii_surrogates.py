@@ -21,32 +21,35 @@ Everything is built from Spark's own functions.  Null texts stay null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkwright.llm.documents import table
-from linkwright.session import checkpoint
+from linkwright.session import checkpoint, shuffle_partitions
 
 FEMALE = "Mrs|Ms|Miss|Frau|Mme|Madame|Sra|Señora|г-жа"
 MALE = "Mr|Herr|Monsieur|Sr|Señor|г-н"
 TITLE = rf"(?:{FEMALE}|{MALE}|Dr|Prof)"
-TITLES = rf"(?:{TITLE}(?:\. ?| ))+"
+TITLES = rf"(?:{TITLE}(?:\. ?| )){{1,4}}"
 PARTICLES = "van|von|vom|der|den|de|del|della|di|da|das|do|dos|du|des|la|las|le|los|el|al|bin|bint|ibn|ben|ter|ten|te|zu|zum|zur|af|av|y"
+# Repeated groups have a limit, since each repetition takes room on the stack of the search.
+LETTERS = r"[\p{L}\p{M}]"
 # A capitalised word, apostrophes inside included ("O'Brien"), the ending of "Smith's" not.
-CAPITALISED = r"\p{Lu}(?:[\p{L}\p{M}]|['’](?![sS](?!\p{L}))(?=\p{L}))+"
+CAPITALISED = rf"\p{{Lu}}(?:{LETTERS}++|(?=['’]))(?:['’](?![sS](?!\p{{L}})){LETTERS}++){{0,3}}"
 # With particles before it ("van der", "al-", "d'") and further words after hyphens; or an initial.
-NAME_WORD = rf"(?:(?:{PARTICLES}) )*(?:\p{{Ll}}{{1,4}}['’-])?(?!{TITLE}[. ])(?:{CAPITALISED}(?:-[\p{{L}}\p{{M}}]+)*|\p{{Lu}}\.(?:-?\p{{Lu}}\.)*)"
+NAME_WORD = rf"(?:(?:{PARTICLES}) ){{0,3}}(?:\p{{Ll}}{{1,4}}['’-])?(?!{TITLE}[. ])(?:{CAPITALISED}(?:-{LETTERS}++){{0,5}}|\p{{Lu}}\.(?:-?\p{{Lu}}\.){{0,5}})"
+# Up to six words.  A longer run of capitalised words is a heading, in which only the first is taken for a name.
+NAME = rf"{NAME_WORD}(?:(?: ?(?<=[ .]){NAME_WORD}){{0,5}}+(?! {NAME_WORD}))?"
 # The parts of a name that get surrogates: what is capitalised or follows a hyphen.
-NAME_PART = rf"(?<![\p{{L}}\p{{M}}])(?:{CAPITALISED}|\p{{Lu}}|(?<=\p{{L}}-)[\p{{L}}\p{{M}}]+)"
+NAME_PART = rf"(?<!{LETTERS})(?:{CAPITALISED}|\p{{Lu}}|(?<=\p{{L}}-){LETTERS}++)"
 PATTERNS = {
-    "email": r"(?<![\w.+-])[\w.+-]++@[\w-]++(?:\.[\w-]++)+",
+    "email": r"(?<![\w.+-])[\w.+-]++@[\w-]++(?:\.[\w-]++){1,9}",
     "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w.]*\d)",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?!\w)",
     "phone": r"(?<![\w+(.-])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?![\w-])",
     "key": r"(?<!\w)A[KS]IA[0-9A-Z]{16}(?!\w)",
     "secret": r"(?<!\w)(?=[a-f]*+\d)(?=\d*+[a-f])[0-9a-f]{16,}+(?!\w)",
-    "name": rf"(?<!\p{{L}}){TITLES}{NAME_WORD}(?: ?(?<=[ .]){NAME_WORD})*",
+    "name": rf"(?<!\p{{L}}){TITLES}{NAME}",
 }
 ANY = "|".join(PATTERNS.values())
 # No pattern matches a text without a digit and without any of these.
@@ -104,11 +107,11 @@ def _pick(signs: str, number: Column) -> Column:
 
 def _respelled(value: Column, seed: Column, letters: str) -> Column:
     """Digits, small and capital letters replaced one by one; other signs stay."""
-    def sign(place: Column) -> Column:
-        own, number = F.substring(value, place, F.lit(1)), _number(seed, place)
+    def sign(own: Column, place: Column) -> Column:
+        number = _number(seed, place + 1)
         return (F.when(own.rlike("[0-9]"), _pick("0123456789", number)).when(own.rlike("[a-z]"), _pick(letters, number))
                 .when(own.rlike(r"\p{Lu}"), F.upper(_pick(letters, number))).when(own.rlike(r"\p{L}"), _pick(letters, number)).otherwise(own))
-    return F.array_join(F.transform(F.sequence(F.lit(1), F.length(value)), sign), "")
+    return F.array_join(F.transform(F.split(value, ""), sign), "")
 
 
 def _checked(digits: Column) -> Column:
@@ -173,7 +176,9 @@ def _mentions(text: Column) -> Column:
 
 def clashing_entities(entities: DataFrame, key: str, maker=surrogate) -> DataFrame:
     """(kind, value, attempt) of the distinct entities whose first surrogate can't be used."""
-    rows = checkpoint(entities.select("kind", "value", F.lit(0).alias("attempt")))
+    # Surrogates take time, and small tables would be merged into one task.
+    rows = entities.repartition(shuffle_partitions(entities.sparkSession), "kind", "value")
+    rows = checkpoint(rows.select("kind", "value", F.lit(0).alias("attempt")))
     while True:
         made = rows.withColumn("entity", keyed(F.col("kind"), F.col("value"), F.col("attempt"), key))
         made = made.withColumn("made", maker(F.col("entity"))).drop("entity")
@@ -246,8 +251,3 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     text = F.array_join(F.zip_with("plain", "shown", lambda plain, made: F.concat(plain, F.coalesce(made, F.lit("")))), "")
     return rows.select("doc_id", F.when(F.size("mentions") > 0, text).otherwise(F.col("text")).alias("text"),
                        (F.greatest(F.size("mentions"), F.lit(0)) + F.greatest(F.size(F.flatten("again")), F.lit(0))).alias("replaced"))
-
-
-def documents_without_personal_data(spark: SparkSession, folder: str, key: str = "change-this-key") -> DataFrame:
-    """Every document with its personal data replaced."""
-    return replace_personal_data(table(spark, folder, "documents"), key)

@@ -4,6 +4,7 @@ import datetime
 import os
 import random
 import re
+import time
 from collections import Counter
 from hashlib import sha256
 
@@ -272,3 +273,25 @@ def test_urls_meet_the_lists_of_their_day(spark):
                                      spark.createDataFrame(events, "list string, pattern string, action string, at timestamp")).collect()
     assert len(rows) == 10
     assert {r["page_id"]: r["lists"] for r in rows if r["blocked"]} == {2: ["ads"], 4: ["ads"], 5: ["porn"]}
+
+
+def test_long_runs_after_a_title_end_in_time(spark):
+    """Made-up texts that once overflowed the search's stack or took quadratic time."""
+    texts = ["Mr " + "John " * 10_000, "Mr J" + "o" * 100_000, "0a" * 50_000, "a@b" + ".c" * 20_000, "Mr " * 20_000, "Mr O" + "'a" * 20_000, "Mr A" + "-b" * 20_000]
+    rows = pii_surrogates.replace_personal_data(frame(spark, texts), "key").orderBy("doc_id").collect()
+    assert "John" not in rows[0]["text"] and "ooo" not in rows[1]["text"] and len(rows[2]["text"]) == 100_000 and rows[2]["text"] != texts[2]
+
+
+def test_a_heading_keeps_its_words(spark):
+    texts = ["Dr Smith Memorial Hospital Opens New Wing In Boston Next Week. New rules hold In Boston.", "Dr John Paul van der Smith said so"]
+    rows = [r["text"] for r in pii_surrogates.replace_personal_data(frame(spark, texts), "key").orderBy("doc_id").collect()]
+    assert rows[0].endswith(texts[0][8:]) and "Smith" not in rows[0] and not {"John", "Paul", "Smith"} & set(rows[1].split())
+
+
+def test_clauses_of_a_long_text_are_found_in_linear_time():
+    model, text = toxicity.ToxicGrammar({"idiot"}), "you are an idiot. all is well here, "
+    started = time.perf_counter()
+    short = model.measure(text * 2_000)
+    middle = time.perf_counter()
+    long = model.measure(text * 40_000)
+    assert short[0] == 2_000 and long[0] == 40_000 and time.perf_counter() - middle < 60 * (middle - started) + 1
