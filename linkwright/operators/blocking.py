@@ -45,10 +45,15 @@ def _hot_keys(left: DataFrame, right: DataFrame, nkeys: int, symmetric: bool, pa
     else:
         rc = right.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nr"))
         stats = lc.join(rc, keys)
+    return grid_sizes(stats, keys, pairs_per_task)
+
+
+def grid_sizes(counts: DataFrame, keys: list[str], pairs_per_task: int) -> DataFrame:
+    """Of the keys with ``_nl`` left and ``_nr`` right records, those over the per-task budget, with grid sizes a x b."""
     side = max(1, int(math.isqrt(pairs_per_task)))
     pairs = F.col("_nl") * F.col("_nr")
     return (
-        stats.where(pairs > F.lit(pairs_per_task))
+        counts.where(pairs > F.lit(pairs_per_task))
         .select(
             *keys,
             F.ceil(F.col("_nl") / F.lit(side)).cast("int").alias("_a"),
@@ -59,12 +64,14 @@ def _hot_keys(left: DataFrame, right: DataFrame, nkeys: int, symmetric: bool, pa
 
 def equi_pairs(left: DataFrame, right: DataFrame, left_keys: list[Column], right_keys: list[Column],
                carry_left: list[str], carry_right: list[str], *, dedup: bool = False,
-               pairs_per_task: int = PAIRS_PER_TASK, split_hot_keys: bool = True, symmetric: bool = False) -> DataFrame:
+               pairs_per_task: int = PAIRS_PER_TASK, split_hot_keys: bool = True, symmetric: bool = False,
+               hot: DataFrame | None = None) -> DataFrame:
     """All (left, right) rows with equal, non-NULL key values.
 
     ``dedup``: left and right are the same table; each unordered pair of
     different records is returned once, with ``id_l > id_r``.  ``symmetric``
-    says both sides have the same key counts, which saves one aggregate.
+    says both sides have the same key counts, which saves one aggregate.  ``hot``
+    are the :func:`grid_sizes` of the keys, if known.
     """
     if len(left_keys) != len(right_keys):
         raise ValueError("left and right keys differ in number")
@@ -72,7 +79,7 @@ def equi_pairs(left: DataFrame, right: DataFrame, left_keys: list[Column], right
     R = _side(right, "r", right_keys, carry_right)
     keys = [f"_k{i}" for i in range(len(left_keys))]
     if split_hot_keys:
-        hot = _hot_keys(L, R, len(keys), symmetric, pairs_per_task)
+        hot = _hot_keys(L, R, len(keys), symmetric, pairs_per_task) if hot is None else hot
         one = F.lit(1)
         L = (L.join(hot, keys, "left")
              .withColumn("_sx", F.pmod(F.xxhash64("id_l"), F.coalesce("_a", one)).cast("int"))

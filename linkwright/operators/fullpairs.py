@@ -9,6 +9,7 @@ chosen rule.  The candidate set is then the union of those equi-joins, which
 is exact for the thresholded result:
 
 * an exact rule is found by joining on the field itself;
+* a 2-gram rule is found through each text's rarest 2-grams (:mod:`.gramindex`);
 * a Levenshtein rule with threshold t is found by the pigeonhole (partition)
   principle: a string with at most tau edits to another keeps one of its
   tau + 1 segments unchanged, at a position shifted by the edits before it.
@@ -38,6 +39,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkwright.operators import gramindex
 from linkwright.operators.blocking import equi_pairs
 from linkwright.spec import RuleSpec
 
@@ -53,7 +55,7 @@ class NoCoverError(ValueError):
 def indexable(rule: RuleSpec) -> bool:
     if rule.method == "exact":
         return True
-    return (rule.method == "string" and rule.algorithm == "levenshtein"
+    return (rule.method == "string" and rule.algorithm in ("levenshtein", *gramindex.ALGORITHMS)
             and rule.threshold is not None and 0.0 < float(rule.threshold) <= 1.0)
 
 
@@ -72,7 +74,7 @@ def choose_cover(rules, min_total: float, strict: bool) -> list[RuleSpec]:
         if (rest <= min_total) if strict else (rest < min_total - _EPS):
             return ranked[:c]
     raise NoCoverError(
-        "full comparison needs a score cut that exact or thresholded Levenshtein rules can cover; "
+        "full comparison needs a score cut that exact or thresholded Levenshtein or 2-gram rules can cover; "
         "use block or sorted neighbourhood indexing instead")
 
 
@@ -254,7 +256,10 @@ def full_pairs(left: DataFrame, right: DataFrame | None, rules, carry: list[str]
             p = equi_pairs(left, other, [F.col(rule.field)], [F.col(rule.other)], [], [], dedup=dedup,
                            symmetric=dedup and rule.field == rule.other, **kw)
         else:
-            p = levenshtein_candidates(left, other, rule.field, rule.other, float(rule.threshold), **kw)
+            if rule.algorithm == "levenshtein":
+                p = levenshtein_candidates(left, other, rule.field, rule.other, float(rule.threshold), **kw)
+            else:
+                p = gramindex.gram_candidates(left, other, rule.field, rule.other, rule.algorithm, float(rule.threshold), **kw)
             if dedup:
                 p = p.where(F.col("id_l") > F.col("id_r"))
         parts.append(p.select("id_l", "id_r"))

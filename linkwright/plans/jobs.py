@@ -9,6 +9,7 @@ joined back to the (far fewer) kept pairs when a result asks for them.
 from __future__ import annotations
 
 import itertools
+import warnings
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from linkwright.operators import classify as clf
 from linkwright.operators import labels
+from linkwright.operators.allpairs import neighbours_of_all
 from linkwright.operators.blocking import block_pairs, neighbour_ranks, sorted_neighbourhood_pairs
 from linkwright.operators.compare import left_fields, right_fields, score
 from linkwright.operators.fullpairs import full_pairs
@@ -201,15 +203,41 @@ def load_all(spark: SparkSession, job: JobSpec, *, materialize: bool = False, li
     return out
 
 
+def _link_at_once(job: JobSpec, comps: list[Comparison], sources: dict[str, DataFrame]) -> None:
+    """Match all comparisons in one job: one ranking of the keys, one join, one scoring of all pairs."""
+    names = [s.name for s in job.sources if any(s.name in (c.left, c.right) for c in comps)]
+    carry = carried_columns(job.index, job.rules)
+    numbers = {pair: n for n, pair in enumerate(itertools.combinations(names, 2))}
+    pairs, candidates = neighbours_of_all([sources[n] for n in names], job.index.key[0], carry, job.index.window,
+                                          wanted={numbers[c.left, c.right] for c in comps})
+    cut, strict = classifier_cut(job.classifier, len(job.rules))
+    scored = score(pairs, job.rules, min_total=cut, strict=strict)
+    kept = checkpoint(add_labels(apply_classifier(scored, job.rules, job.classifier), job.rules, dedup=False))
+    for comp in comps:
+        number = numbers[comp.left, comp.right]
+        comp.matches = kept.where(F.col("comparison") == number).drop("comparison")
+        comp.stats["candidates"] = candidates[number]
+
+
+def _can_link_at_once(job: JobSpec, comps: list[Comparison], sources: dict[str, DataFrame]) -> bool:
+    """Sorted neighbourhood with a fixed cut, over three or more sources whose compared columns have equal types."""
+    fields = ["id", job.index.key[0], *carried_columns(job.index, job.rules)]
+    types = {tuple(sources[n].schema[f].dataType for f in fields) for c in comps for n in (c.left, c.right)}
+    return (job.index.method == "sortedneighbourhood" and classifier_cut(job.classifier, len(job.rules))[0] is not None
+            and len(comps) > 2 and len(types) == 1)
+
+
 def link_all(spark: SparkSession, job: JobSpec, sources: dict[str, DataFrame] | None = None, *,
-             check=None, problems: dict[str, str] | None = None, **kw) -> list[Comparison]:
+             check=None, problems: dict[str, str] | None = None, done: frozenset[str] = frozenset(), **kw) -> list[Comparison]:
     """One comparison per unordered pair of sources (a before b, spec order);
     a single source is deduplicated instead.
 
     ``check(name, df) -> str | None`` may veto a source (e.g. unusable ids);
     comparisons touching a vetoed source, or one with a known problem, are
     recorded as failed and the others go on.  Plans are built here; errors found while building one
-    comparison are recorded and do not stop the others.
+    comparison are recorded and do not stop the others.  Where the job allows, all
+    comparisons are matched in one go; should that fail, each is tried for itself.
+    Those named in ``done`` are listed without matches.
     """
     sources = sources if sources is not None else load_all(spark, job)
     names = [s.name for s in job.sources]
@@ -236,12 +264,17 @@ def link_all(spark: SparkSession, job: JobSpec, sources: dict[str, DataFrame] |
 
         vetoes |= zip(asked, pool.map(veto, asked))
 
-        def build(pair):
-            a, b = pair
-            comp = Comparison(comparison_name(a, b), a, b)
-            problem = vetoes.get(a) or vetoes.get(b)
-            if problem:
-                comp.error = problem
+        comps = [Comparison(comparison_name(a, b), a, b, error=vetoes.get(a) or vetoes.get(b)) for a, b in itertools.combinations(names, 2)]
+        usable = [c for c in comps if c.error is None and c.name not in done]
+        try:
+            if not kw and _can_link_at_once(job, usable, sources):
+                _link_at_once(job, usable, sources)
+                return comps
+        except Exception as exc:
+            warnings.warn(f"comparisons are matched one by one, since together they failed: {type(exc).__name__}: {exc}")
+
+        def build(comp):
+            if comp.error or comp.name in done:
                 return comp
             try:
                 matched(comp)
@@ -249,7 +282,7 @@ def link_all(spark: SparkSession, job: JobSpec, sources: dict[str, DataFrame] |
                 comp.error = f"{type(exc).__name__}: {exc}"
             return comp
 
-        return list(pool.map(build, itertools.combinations(names, 2)))
+        return list(pool.map(build, comps))
 
 
 # ---------------------------------------------------------------------------
@@ -270,7 +303,7 @@ class JobRun:
 
 
 def run_job(spark: SparkSession, job: JobSpec, results_dir: str, *, check=None, shape=None,
-            with_stats: bool = True, limit: int = 0, **kw) -> JobRun:
+            with_stats: bool = True, limit: int = 0, resumable: bool = False, only=None, **kw) -> JobRun:
     """Run every comparison of ``job`` and write its results.
 
     Each non-empty comparison is written as table ``<prefix>_<comparison>``
@@ -282,8 +315,15 @@ def run_job(spark: SparkSession, job: JobSpec, results_dir: str, *, check=None,
     ``shape(comparison, matches, left_df, right_df)`` turns kept pairs into
     the written rows (default: link / dedup result layout).  A ``run_stats``
     table with one row per comparison is written next to the results.
+
+    A ``resumable`` run of several sources keeps a record of each finished
+    comparison with the state of its sources.  Started again on the same
+    ``results_dir``, it leaves the results of those alone whose sources still hold
+    the same rows and runs the others; their status says ``reused``.  ``only``
+    names the comparisons to run (default: all).
     """
     from linkwright.operators import stats as st
+    from linkwright.plans.resume import RunRecord
     from linkwright.sinks import best_first, write_result, write_table
 
     out = job.output
@@ -299,9 +339,27 @@ def run_job(spark: SparkSession, job: JobSpec, results_dir: str, *, check=None,
                 if single:
                     raise
                 problems[name] = f"source {name}: {type(exc).__name__}: {exc}"
-    comps = link_all(spark, job, sources, check=check, problems=problems, **kw)
+    readable = {name: df for name, df in sources.items() if name not in problems}
+    record = RunRecord(spark, f"{out.results_dir or results_dir}/finished", readable) if resumable and not single else None
+    reused = record.unchanged() if record else {}
+    pairs = [comparison_name(a.name, b.name) for a, b in itertools.combinations(job.sources, 2)]
+    skipped = {name for name in pairs if only is not None and name not in only}
+    if not single:
+        kw["done"] = frozenset(reused) | skipped
+    comps = [c for c in link_all(spark, job, sources, check=check, problems=problems, **kw) if c.name not in skipped]
 
     def finish(comp: Comparison):
+        if comp.name in reused:
+            status, row = reused[comp.name]
+            return status | {"reused": True}, row and tuple(row)
+        if record:
+            record.begin(comp)
+        status, row = write(comp)
+        if record and status["status"] != "FAILED":
+            record.finish(comp, status, row)
+        return status, row
+
+    def write(comp: Comparison):
         left, right = sources.get(comp.left), sources.get(comp.right)
         status = {"comparison": comp.name, "status": "FAILED", "table_name": None, "csv_name": None,
                   "rows": 0, "table_path": None, "error": comp.error}
@@ -331,7 +389,9 @@ def run_job(spark: SparkSession, job: JobSpec, results_dir: str, *, check=None,
             cands = mins = avgs = maxs = None
             if status["status"] != "FAILED":
                 try:
-                    cands = st.candidate_count(left, right, job.index, comp.ranks).first()["candidates"]
+                    cands = comp.stats.get("candidates")
+                    if cands is None:
+                        cands = st.candidate_count(left, right, job.index, comp.ranks).first()["candidates"]
                     if status["status"] == "OK" and status.get("table_path"):
                         spread = st.score_spread(spark.read.parquet(status["table_path"])).first()
                         mins, avgs, maxs = spread["min_score"], spread["avg_score"], spread["max_score"]

@@ -11,8 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkwright.functions import similarity as sim
+from linkwright.functions.text import normalise_columns
 from linkwright.operators.blocking import block_pairs, sorted_neighbourhood_pairs
+from linkwright.operators.fullpairs import full_pairs
 from linkwright.plans import jobs
+from linkwright.session import new_work_dir
+from linkwright.sinks import write_result, write_table
 from linkwright.sources.tables import load_source
 from linkwright.spec import ClassifierSpec, IndexSpec, RuleSpec, SourceSpec
 
@@ -56,6 +60,45 @@ def full_dedup_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select(F.col("id_l").alias("id_1"), F.col("id_r").alias("id_2"), "total_score")
 
 
+NAME_AND_PLACE = (
+    RuleSpec("company", "string", "qgram", 0.85),
+    RuleSpec("address", "string", "qgram", 0.75),
+)
+
+
+def write_supplier_customers(spark: SparkSession, data_dir: str, results_dir: str) -> dict:
+    """Suppliers that are customers by company name and address, whatever the order of the words.
+
+    Every supplier is compared with every customer on cleaned text, and both
+    overlaps must reach their threshold.  Writes table ``supplier_customers``, its
+    CSV and a one-row ``run_stats`` table, replacing earlier ones.
+    """
+    def source(table: str, key: str, company: str, address: str) -> DataFrame:
+        spec = SourceSpec(table, {"id": key, "company": company, "address": address}, path=f"{data_dir}/{table}.parquet", distinct_rows=False)
+        return normalise_columns(load_source(spark, spec), ["company", "address"])
+
+    vendors = source("erp_suppliers", "vendor_id", "legal_name", "business_address")
+    customers = source("crm_customers", "customer_id", "company_name", "billing_address")
+    pairs = full_pairs(vendors, customers, NAME_AND_PLACE, ["company", "address"], min_total=float(len(NAME_AND_PLACE)))
+    overlaps = []
+    for rule in NAME_AND_PLACE:
+        name = f"{rule.field}_overlap"
+        overlaps.append(name)
+        pairs = pairs.withColumn(name, sim.qgram(F.col(f"l_{rule.field}"), F.col(f"r_{rule.field}"))).where(F.col(name) >= rule.threshold)
+    rows = pairs.select(F.col("id_l").alias("vendor_id"), F.col("id_r").alias("customer_id"), *overlaps)
+    status = write_result(rows, results_dir, "supplier_customers", table_prefix="", keep_empty=True,
+                          order=lambda df: df.orderBy(F.desc("company_overlap"), "vendor_id", "customer_id"))
+    stats = spark.createDataFrame([("supplier_customers", vendors.count(), customers.count(), status["rows"])],
+                                  "comparison string, left_records bigint, right_records bigint, matches bigint")
+    write_table(stats, f"{results_dir}/run_stats")
+    return status
+
+
+def supplier_customer_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written table of suppliers that are also customers."""
+    return spark.read.parquet(write_supplier_customers(spark, data_dir, new_work_dir(spark, "supplier_customers"))["table_path"])
+
+
 def sorted_neighbourhood_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suppliers whose legal names are equal or within two sorted positions."""
     df = spark.read.parquet(f"{data_dir}/erp_suppliers.parquet").select(

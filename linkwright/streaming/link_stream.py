@@ -2,7 +2,8 @@
 
 New records are read with Structured Streaming.  Repeats are dropped inside a
 micro-batch, and pairs that an earlier batch has already written are not
-written again, so the stream keeps no state that grows with it.  Each micro-batch is matched in ``foreachBatch`` against the
+written again; to see them, a micro-batch reads only those parts of the results
+that its own records fall into.  Each micro-batch is matched in ``foreachBatch`` against the
 lookup table and its kept pairs are written to the batch's own folder
 ``batch=<id>``, replaced if the batch is replayed after a failure; together
 with the checkpoint this gives exactly-once results across restarts.
@@ -30,6 +31,8 @@ MIN_INDEX_BUCKETS = 8
 MAX_INDEX_BUCKETS = 4096
 # Tasks that write one bucket, so that a frequent key is not one task's work.
 WRITERS_PER_BUCKET = 8
+# Parts that the results are divided into by their first id.
+RESULT_PARTS = 64
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -81,10 +84,15 @@ def match_batch_fn(spark: SparkSession, index_path: str, out_dir: str, index: In
         ref = lookup(spark, index_path, batch, key, buckets)
         matches = jobs.match(batch, ref, index, rules, classifier)
         rows = shape(matches)
+        first, ids = rows.columns[0], rows.columns[:2]
+        rows = checkpoint(rows.withColumn("_part", bucket_of(first, RESULT_PARTS)))
         if path_exists(spark, out_dir):
-            earlier = spark.read.schema(StructType([*rows.schema.fields, StructField("batch", LongType())])).parquet(out_dir).where(F.col("batch") != batch_id)
-            rows = rows.join(earlier, rows.columns[:2], "left_anti")
-        rows.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+            # Earlier pairs of the same records lie in the same parts; no others are read.
+            touched = [r[0] for r in rows.select("_part").distinct().collect()]
+            schema = StructType([*rows.schema.fields, StructField("batch", LongType())])
+            earlier = spark.read.schema(schema).parquet(out_dir).where(F.col("_part").isin(touched) & (F.col("batch") != batch_id))
+            rows = rows.join(earlier, ids, "left_anti")
+        rows.write.mode("overwrite").partitionBy("_part").parquet(f"{out_dir}/batch={batch_id}")
 
     return run
 
@@ -117,4 +125,4 @@ def read_stream_matches(spark: SparkSession, work_dir: str, schema: str) -> Data
     path = f"{work_dir}/matches"
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).drop("batch").dropDuplicates()
+    return spark.read.schema(schema).parquet(path).drop("batch", "_part").dropDuplicates()

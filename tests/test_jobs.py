@@ -156,3 +156,33 @@ def test_results_are_stored_best_first_and_limited(spark, tmp_path):
     assert [(r["id_1"], r["id_2"], r["total_score"]) for r in stored] == want
     assert [r["position"] for r in stored] == list(range(1, len(want) + 1))
     assert jobs.run_job(spark, job, str(tmp_path / "few"), limit=4).statuses[0]["rows"] == 6
+
+
+def test_a_run_is_taken_up_where_it_ended(spark, tmp_path):
+    """Only comparisons that are unfinished, or whose sources changed, run again."""
+    rows = {"a": [(1, "k1", "Ada"), (2, "k2", "Bo")], "b": [(5, "k1", "Ada"), (6, "k3", "Cy")], "c": [(7, "k1", "Ada"), (8, "k2", "Bo")]}
+
+    def store(name):
+        spark.createDataFrame(rows[name], "id long, key string, name string").write.mode("overwrite").parquet(f"{tmp_path}/{name}")
+
+    for name in rows:
+        store(name)
+    job = JobSpec(sources=tuple(SourceSpec(n, {"id": "id", "key": "key", "name": "name"}, path=f"{tmp_path}/{n}") for n in rows),
+                  index=IndexSpec("sortedneighbourhood", ("key",), window=1), rules=(RuleSpec("key", "exact"), RuleSpec("name", "exact")),
+                  classifier=ClassifierSpec("threshold", 1.0))
+
+    def run(**kw):
+        got = jobs.run_job(spark, job, f"{tmp_path}/results", resumable=True, **kw)
+        written = {s["comparison"]: os.stat(s["table_path"]).st_mtime_ns for s in got.statuses}
+        return {s["comparison"]: (s.get("reused", False), s["rows"]) for s in got.statuses}, written, got.stats.count()
+
+    first, before, _ = run(only={"a_b"})
+    assert first == {"a_b": (False, 1)}
+    second, after, n = run()
+    assert second == {"a_b": (True, 1), "a_c": (False, 2), "b_c": (False, 1)} and before["a_b"] == after["a_b"] and n == 3
+    rows["c"] = rows["c"][::-1]
+    store("c")  # the same rows in another order
+    assert all(reused for reused, _ in run()[0].values())
+    rows["c"].append((9, "k3", "Cy"))
+    store("c")
+    assert run()[0] == {"a_b": (True, 1), "a_c": (False, 2), "b_c": (False, 2)}

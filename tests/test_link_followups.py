@@ -3,13 +3,14 @@ against a plain recomputation over the small test tables."""
 
 import datetime
 import os
+import re
 from collections import defaultdict
 
 import duckdb
 import pytest
 
-from linkwright.functions.similarity import jaro_winkler, levenshtein_similarity
-from linkwright.plans import clean_crm, crm, email_link, reviews, support_changes
+from linkwright.functions.similarity import jaro_winkler, levenshtein_similarity, qgram_similarity
+from linkwright.plans import clean_crm, crm, email_link, reviews, suppliers, support_changes
 
 
 @pytest.fixture(scope="module")
@@ -123,3 +124,16 @@ def test_raw_kmeans_equals_a_plain_loop(spark, odd):
     want = {key: sum(p) for (key, p), a in zip(points, assigned) if a == high}
     got = {(r["shop_id"], r["crm_id"]): r["total_score"] for r in email_link.kmeans_raw_features(spark, odd).collect()}
     assert got.keys() == want.keys() and 0 < len(got) < len(points) and all(abs(got[k] - want[k]) < 1e-9 for k in got)
+
+
+def test_suppliers_that_are_customers_equal_all_pairs(spark, odd):
+    clean = lambda t: None if t is None else re.sub(r"^\s+|\s+$", "", t.lower())
+    vendors, customers = ([(k, clean(a), clean(b)) for k, a, b in rows_of(odd, table, columns)] for table, columns in (
+        ("erp_suppliers", "vendor_id, legal_name, business_address"), ("crm_customers", "customer_id, company_name, billing_address")))
+    want = {}
+    for v, company, address in vendors:
+        for c, name, place in customers:
+            if name is not None and (first := qgram_similarity(company, name)) >= 0.85 and (second := qgram_similarity(address, place)) >= 0.75:
+                want[v, c] = (first, second)
+    got = {(r["vendor_id"], r["customer_id"]): (r["company_overlap"], r["address_overlap"]) for r in suppliers.supplier_customer_match(spark, odd).collect()}
+    assert got == want and len(got) > 0

@@ -6,9 +6,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from linkwright.operators.allpairs import neighbours_of_all
 from linkwright.operators.blocking import block_pairs, dense_rank_global, equi_pairs, sorted_neighbourhood_pairs
 from linkwright.operators.fullpairs import NoCoverError, _probes, _segments, choose_cover, full_pairs
-from linkwright.functions.similarity import levenshtein_similarity, jaro_winkler
+from linkwright.functions.similarity import cosine_similarity, jaro_winkler, levenshtein_similarity, qgram_similarity
+from linkwright.operators.gramindex import gram_candidates
+from linkwright.sources.stored import store_by_key, stored_block_pairs
 from linkwright.spec import RuleSpec
 
 # Made-up records: a hot key ("k0" holds most rows), NULL keys, a repeated key.
@@ -191,3 +194,48 @@ def test_every_hot_key_is_split(spark):
     pairs = equi_pairs(df, df, [df["key"]], [df["key"]], [], [], dedup=True, pairs_per_task=4)
     got = [tuple(r) for r in pairs.select("id_l", "id_r").collect()]
     assert len(got) == len(set(got)) == 300 * 6
+
+
+@pytest.mark.parametrize("budget", [9, 4_000_000])
+def test_all_pairs_of_sources_equal_each_pair_by_itself(spark, budget):
+    draw = random.Random(11)
+    sources = [spark.createDataFrame([(100 * n + i, draw.choice(["k0"] * 9 + [None] + [f"k{j}" for j in range(40)]), f"v{i}") for i in range(size)], SCHEMA)
+               for n, size in enumerate((60, 40, 0, 25))]
+    pairs, candidates = neighbours_of_all(sources, "key", ["key", "name"], 3, pairs_per_task=budget)
+    got = {}
+    for r in pairs.collect():
+        got.setdefault(r["comparison"], []).append((r["id_l"], r["id_r"], r["l_name"], r["r_key"]))
+    for number, (a, b) in enumerate(itertools.combinations(sources, 2)):
+        want = sorted((r["id_l"], r["id_r"], r["l_name"], r["r_key"]) for r in sorted_neighbourhood_pairs(a, b, "key", ["key", "name"], window=3).collect())
+        assert sorted(got.get(number, [])) == want and candidates[number] == len(want)
+
+
+@pytest.mark.parametrize("algorithm,threshold", [("qgram", 0.85), ("qgram", 0.5), ("cosine", 0.8), ("cosine", 0.4)])
+def test_gram_index_finds_every_similar_pair(spark, algorithm, threshold):
+    draw = random.Random(5)
+    names = ["nordic steel works", "steel works nordic", "aaaa aaaa", "aaaa", "ab", "a", "", None, "wörk 日本 steel"]
+    names += ["".join(draw.choice("abc ") for _ in range(draw.randrange(1, 14))) for _ in range(120)]
+    left, right = ([(i, s) for i, s in enumerate(names) if i % 3 != skip] for skip in (0, 1))
+    frames = [spark.createDataFrame(rows, "id long, s string") for rows in (left, right)]
+    similarity = {"qgram": qgram_similarity, "cosine": cosine_similarity}[algorithm]
+    want = {(i, j) for i, a in left for j, b in right if similarity(a, b) >= threshold}
+    found = pairs_of(gram_candidates(*frames, "s", "s", algorithm, threshold))
+    assert want <= found and len(want) > 20 and (threshold < 0.8 or len(found) < len(left) * len(right) / 3)
+    rules = (RuleSpec("s", "string", algorithm, threshold),)
+    assert want <= pairs_of(full_pairs(*frames, rules, ["s"], min_total=1.0))
+
+
+@pytest.mark.parametrize("budget", [9, 4_000_000])
+def test_stored_sources_are_not_moved(spark, tmp_path, budget):
+    left, right = spark.createDataFrame(LEFT, SCHEMA), spark.createDataFrame(RIGHT, SCHEMA)
+    store_by_key(right, "people_by_key", "key", 4, str(tmp_path / "people"))
+    try:
+        pairs = stored_block_pairs(left, "people_by_key", "key", ["name"], pairs_per_task=budget)
+        want = block_pairs(left, right, ["key"], ["name"])
+        assert sorted(map(tuple, pairs.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
+        if budget > 9:
+            # One exchange, that of the arriving side.
+            plan = pairs._jdf.queryExecution().executedPlan().toString()
+            assert plan.split("== Initial Plan ==")[0].count("Exchange hashpartitioning") == 1
+    finally:
+        spark.sql("DROP TABLE people_by_key")
