@@ -11,7 +11,7 @@ join and without losing a pair.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkwright.operators.blocking import equi_pairs
@@ -34,22 +34,32 @@ def _grams(df: DataFrame, field: str, algorithm: str) -> DataFrame:
 
 
 def _rarest(grams: DataFrame, rarity: DataFrame, share: float) -> DataFrame:
-    """(id, gram, size): the 2-grams of each text from which on the text still has the needed share."""
-    own = grams.join(rarity, "gram").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("texts", "gram", "weight"))).alias("own"))
-    own = own.withColumn("size", F.aggregate("own", F.lit(0).cast("bigint"), lambda n, g: n + g["weight"]))
-    before = F.transform("own", lambda g, i: F.struct(g["gram"].alias("gram"), F.aggregate(
-        F.slice("own", F.lit(1), i), F.lit(0).cast("bigint"), lambda n, earlier: n + earlier["weight"]).alias("before")))
-    kept = own.select("id", "size", F.explode(before).alias("g"))
-    return kept.where(F.col("size") - F.col("g.before") >= F.lit(share) * F.col("size") - _SLACK).select("id", "g.gram", "size")
+    """The 2-grams of each text from which on the text still has the needed share: (id, gram, weight), with
+    the text's whole weight ``size`` and the weight ``rest`` of its other 2-grams."""
+    text = Window.partitionBy("id")
+    earlier = F.sum("weight").over(text.orderBy("texts", "gram").rowsBetween(Window.unboundedPreceding, -1))
+    own = grams.join(rarity, "gram").withColumns({"size": F.sum("weight").over(text), "before": F.coalesce(earlier, F.lit(0))})
+    kept = own.where(F.col("size") - F.col("before") >= F.lit(share) * F.col("size") - _SLACK)
+    return kept.withColumn("rest", F.col("size") - F.sum("weight").over(text)).select("id", "gram", "weight", "size", "rest")
 
 
 def gram_candidates(left: DataFrame, right: DataFrame, left_field: str, right_field: str, algorithm: str, threshold: float, **kw) -> DataFrame:
-    """(id_l, id_r) of every pair that can reach ``threshold``, some more than once."""
+    """(id_l, id_r) of every pair that can reach ``threshold``, once.
+
+    What a pair has in common beyond the indexed 2-grams lies in the rest of one of
+    the texts.  Pairs that could not reach the threshold even with that are dropped.
+    """
     share = _needed_share(algorithm, threshold)
     sides = [_grams(left, left_field, algorithm), _grams(right, right_field, algorithm)]
     rarity = sides[0].select("gram").unionAll(sides[1].select("gram")).groupBy("gram").agg(F.count(F.lit(1)).alias("texts"))
-    pairs = equi_pairs(*[_rarest(grams, rarity, share) for grams in sides], [F.col("gram")], [F.col("gram")], ["size"], ["size"], **kw)
+    carry = ["weight", "size", "rest"]
+    met = equi_pairs(*[_rarest(grams, rarity, share) for grams in sides], [F.col("gram")], [F.col("gram")], carry, carry, **kw)
     if algorithm == "qgram":
-        # The smaller text alone must be able to fill the larger one's share.
-        pairs = pairs.where(F.least("l_size", "r_size") >= F.lit(share) * F.greatest("l_size", "r_size") - _SLACK)
-    return pairs.select("id_l", "id_r")
+        common, most = F.least("l_weight", "r_weight"), F.greatest("l_rest", "r_rest")
+        needed = F.lit(threshold / 2) * (F.col("l_size") + F.col("r_size"))
+    else:
+        common, most = F.sqrt(F.col("l_weight") * F.col("r_weight")), F.sqrt(F.greatest(F.col("l_rest") * F.col("r_size"), F.col("r_rest") * F.col("l_size")))
+        needed = F.lit(threshold) * F.sqrt(F.col("l_size") * F.col("r_size"))
+    lacking = met.select("id_l", "id_r", common.alias("common"), (needed - most).alias("lacking"))
+    pairs = lacking.groupBy("id_l", "id_r").agg(F.sum("common").alias("common"), F.max("lacking").alias("lacking"))
+    return pairs.where(F.col("common") >= F.col("lacking") - _SLACK).select("id_l", "id_r")
