@@ -17,7 +17,7 @@ from linkwright.operators.blocking import block_pairs
 from linkwright.plans import jobs
 from linkwright.session import checkpoint, new_work_dir, shuffle_partitions
 from linkwright.sinks import best_first, write_result, write_table
-from linkwright.sources.tables import load_source
+from linkwright.sources.tables import load_source, require_columns
 from linkwright.functions import similarity as sim
 from linkwright.spec import ClassifierSpec, IndexSpec, RuleSpec, SourceSpec
 
@@ -239,11 +239,12 @@ def email_link_rows(matches: DataFrame) -> DataFrame:
                       *[F.col(f).alias(f"feature_{f}") for f in FEATURES], "match_quality", "confidence")
 
 
-def run_email_link(spark: SparkSession, data_dir: str, results_dir: str) -> dict:
+def run_email_link(spark: SparkSession, data_dir: str, results_dir: str, classifier: ClassifierSpec = MATCH_CUT) -> dict:
     """Run the link, write table ``ecommerce_crm`` and CSV ``linkage_ecommerce_crm``
     (replacing earlier ones), and a one-row ``run_stats`` table."""
+    require_columns(spark, [shop_source(data_dir), crm_source(data_dir)])
     shop, crm = sources(spark, data_dir)
-    result = email_link_rows(jobs.match(shop, crm, INDEX, RULES, MATCH_CUT))
+    result = email_link_rows(jobs.match(shop, crm, INDEX, RULES, classifier))
     status = write_result(result, results_dir, "ecommerce_crm", table_prefix="", keep_empty=True, order=best_first)
     n_shop, n_crm = shop.count(), crm.count()
     cands = stats.candidate_count(shop, crm, INDEX).first()["candidates"]
@@ -263,6 +264,12 @@ def shop_crm_email_link(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(status["table_path"])
 
 
+def ecm_link_email(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same job with expectation-maximisation deciding instead of a score cut."""
+    status = run_email_link(spark, data_dir, new_work_dir(spark, "ecommerce_crm_ecm"), ClassifierSpec("ecm"))
+    return spark.read.parquet(status["table_path"])
+
+
 # --- SQL statements of the exact results (over tables registered by name) ------------
 
 BLOCK_LINK_PAIRS_SQL = """

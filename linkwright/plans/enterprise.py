@@ -246,6 +246,28 @@ def golden_record(spark: SparkSession, data_dir: str) -> DataFrame:
     return base.join(wide, "entity_id", "left").select("entity_id", "records", "sources", *fields)
 
 
+def golden_record_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The master table: one record per entity, each field picked on its own, written and read back.
+
+    The value that most members hold wins, then the longest, then the first in code
+    point order.  White space around a value is dropped, and empty text is no value.
+    """
+    clusters = checkpoint(entity_clusters(spark, data_dir))
+    fields, members = [c for c in LOGICAL if c != "id"], None
+    for spec in job(data_dir).sources:
+        rows = load_source(spark, spec).select(F.lit(spec.name).alias("source"), *LOGICAL)
+        members = rows if members is None else members.unionByName(rows)
+    value = lambda f: F.regexp_replace(F.col(f), r"(?U)^\s+|\s+$", "")
+    cells = clusters.join(members, ["source", "id"]).select("entity_id", F.explode(F.array(*[
+        F.struct(F.lit(f).alias("field"), value(f).alias("value")) for f in fields])).alias("c")).select("entity_id", "c.*").where("value != ''")
+    votes = cells.groupBy("entity_id", "field", "value").agg(F.count(F.lit(1)).alias("n"))
+    rank = F.struct(-F.col("n"), -F.length("value"), F.col("value"))
+    wide = votes.groupBy("entity_id").agg(*[F.min_by("value", F.when(F.col("field") == f, rank)).alias(f) for f in fields])
+    path = f"{new_work_dir(spark, 'master')}/master_records"
+    clusters.select("entity_id", "entity_size").distinct().join(wide, "entity_id", "left").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 # --- schema and id checks ------------------------------------------------------------
 
 CLASSIC_SPEC = {

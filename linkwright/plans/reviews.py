@@ -86,6 +86,30 @@ def link_threshold_review(spark: SparkSession, data_dir: str) -> DataFrame:
     return threshold_review(email_link._scored(spark, data_dir), labels, len(email_link.RULES))
 
 
+# --- confirmed pairs that the link misses ------------------------------------------------
+
+def missed_match_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why pairs that reviewers confirmed are not among the e-mail link's matches.
+
+    The first reason that applies: a record is missing, an e-mail is missing, the
+    e-mails differ, or the score is below the cut.  The features are computed for
+    every pair of existing records.
+    """
+    confirmed = review_labels_latest(spark, data_dir).where("is_match").select(F.col("user_id").alias("id_l"), F.col("customer_id").alias("id_r"))
+    shop, crm = email_link.sources(spark, data_dir)
+    fields = ["name", "email", "phone", "address"]
+    side = lambda df, p: df.select(F.col("id").alias(f"id_{p}"), F.lit(True).alias(f"found_{p}"), *[F.col(c).alias(f"{p}_{c}") for c in fields])
+    pairs = confirmed.join(side(shop, "l"), "id_l", "left").join(side(crm, "r"), "id_r", "left")
+    both = F.col("found_l") & F.col("found_r")
+    scored = score(pairs.withColumn("found", F.coalesce(both, F.lit(False))), email_link.RULES, keep_inputs=True)
+    reason = (F.when(~F.col("found"), "record_missing").when(F.col("l_email").isNull() | F.col("r_email").isNull(), "email_missing")
+              .when(F.col("l_email") != F.col("r_email"), "email_differs").when(F.col("total_score") < email_link.MATCH_CUT.threshold, "below_cut"))
+    known = lambda name: F.when(F.col("found"), F.col(name))
+    return scored.withColumn("reason", reason).where("reason is not null").select(
+        F.col("id_r").alias("customer_id"), F.col("id_l").alias("user_id"), "reason",
+        *[known(f).alias(f"feature_{f}") for f in email_link.FEATURES], known("total_score").alias("total_score"))
+
+
 # --- SQL statement of the exact result (over tables registered by name) ------------
 
 LATEST_REVIEW_LABELS_SQL = """

@@ -2,15 +2,17 @@
 against a plain recomputation over the small test tables."""
 
 import datetime
+import math
 import os
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import duckdb
 import pytest
 
 from linkwright.functions.similarity import jaro_winkler, levenshtein_similarity, qgram_similarity
-from linkwright.plans import clean_crm, crm, email_link, reviews, suppliers, support_changes
+from linkwright.plans import clean_crm, crm, email_link, enterprise, reviews, suppliers, support_changes
+from linkwright.sources.tables import load_source
 
 
 @pytest.fixture(scope="module")
@@ -137,3 +139,58 @@ def test_suppliers_that_are_customers_equal_all_pairs(spark, odd):
                 want[v, c] = (first, second)
     got = {(r["vendor_id"], r["customer_id"]): (r["company_overlap"], r["address_overlap"]) for r in suppliers.supplier_customer_match(spark, odd).collect()}
     assert got == want and len(got) > 0
+
+
+def test_missed_matches_have_the_first_reason(spark, odd):
+    shop = {key: record for key, *record in rows_of(odd, "shop_users", "user_id, display_name, email, mobile_phone, shipping_address")}
+    people = {key: record for records in crm_by_email(odd).values() for key, record in records}
+    want = {}
+    for r in reviews.review_labels_latest(spark, odd).where("is_match").collect():
+        a, b = shop.get(r["user_id"]), people.get(r["customer_id"])
+        reason = ("record_missing" if a is None or b is None else "email_missing" if a[1] is None or b[1] is None
+                  else "email_differs" if a[1] != b[1] else "below_cut" if total(a, b) < 3 else None)
+        if reason:
+            want[r["customer_id"], r["user_id"]] = reason
+    got = reviews.missed_match_reasons(spark, odd).collect()
+    assert {(r["customer_id"], r["user_id"]): r["reason"] for r in got} == want and len(got) == len(want) > 0
+    assert all((r["total_score"] is None) == (r["reason"] == "record_missing") and (r["feature_email_exact"] == 1) == (r["reason"] == "below_cut") for r in got)
+    review = reviews.link_threshold_review(spark, odd).where("threshold = 0.75").first()
+    assert review["missed_matches"] == len(got)
+
+
+def test_master_fields_are_the_commonest_values(spark, odd):
+    records = {}
+    for source in enterprise.job(odd).sources:
+        for r in load_source(spark, source).collect():
+            records[source.name, r["id"]] = r
+    members = defaultdict(list)
+    for r in enterprise.entity_clusters(spark, odd).collect():
+        members[r["entity_id"]].append(records[r["source"], r["id"]])
+    got = enterprise.golden_record_fields(spark, odd).collect()
+    assert {r["entity_id"]: r["entity_size"] for r in got} == {e: len(m) for e, m in members.items()} and got
+    for r in got:
+        for field in enterprise.LOGICAL[1:]:
+            votes = Counter(v for m in members[r["entity_id"]] if (v := (m[field] or "").strip()))
+            assert r[field] == min(votes, key=lambda v: (-votes[v], -len(v), v), default=None)
+
+
+def test_mixture_decides_like_a_plain_loop(spark, odd):
+    names = email_link.FEATURES
+    vectors = {(r["shop_id"], r["crm_id"]): [r[n] for n in names] for r in email_link.feature_matrix(spark, odd).collect()}
+    p, m, u, points = 0.1, [0.9] * 4, [0.1] * 4, list(vectors.values())
+
+    def posterior(x):
+        like = lambda q: math.prod(a if v else 1 - a for a, v in zip(q, x))
+        match, other = p * like(m), (1 - p) * like(u)
+        return match / (match + other)
+
+    for _ in range(100):
+        g = [posterior(x) for x in points]
+        share = lambda weights: [sum(w * x[j] for w, x in zip(weights, points)) / sum(weights) for j in range(4)]
+        new = sum(g) / len(g), share(g), share([1 - w for w in g])
+        moved = max(abs(a - b) for a, b in zip([p, *m, *u], [new[0], *new[1], *new[2]]))
+        p, m, u = new
+        if moved < 1e-4:
+            break
+    got = {(r["shop_id"], r["crm_id"]): r["total_score"] for r in email_link.ecm_link_email(spark, odd).collect()}
+    assert got == {k: sum(x) for k, x in vectors.items() if posterior(x) >= 0.5} and got
