@@ -181,7 +181,8 @@ def clashing_entities(entities: DataFrame, key: str, maker=surrogate) -> DataFra
     rows = checkpoint(rows.select("kind", "value", F.lit(0).alias("attempt")))
     while True:
         made = rows.withColumn("entity", keyed(F.col("kind"), F.col("value"), F.col("attempt"), key))
-        made = made.withColumn("made", maker(F.col("entity"))).drop("entity")
+        # As an element of an array, the seed is computed once, not again for each sign.
+        made = made.withColumn("made", F.transform(F.array("entity"), maker)[0]).drop("entity")
         claims = made.groupBy("made").agg(F.min(F.struct("attempt", "kind", "value")).alias("owner"), F.count(F.lit(1)).alias("n"))
         real = rows.select(F.col("value").alias("made")).distinct().withColumn("real", F.lit(True))
         unusable = claims.join(real, "made", "left").where((F.col("n") > 1) | F.col("real"))
