@@ -121,3 +121,24 @@ def test_spark_columns_match_kernels(spark):
     assert by_id[4]["exact"] == 0.0          # decomposed vs composed letters differ
     # 365 days apart counts; 366 (a leap year between) does not.
     assert [by_id[i]["date"] for i in (1, 2, 3, 4, 5)] == [1.0, 0.0, 0.0, 0.0, 1.0]
+
+
+def test_swap_distance_takes_few_steps_per_character():
+    """Each character of the second text is looked up once, not compared with every one of the first."""
+    class Counted(str):
+        compared = 0
+        __hash__ = str.__hash__
+
+        def __eq__(self, other):
+            Counted.compared += 1
+            return str.__eq__(self, other)
+
+    class Text(str):
+        def __iter__(self):
+            return map(Counted, str.__iter__(self))
+
+        def __getitem__(self, i):
+            return Counted(str.__getitem__(self, i))
+
+    assert sim.osa_distance(Text("tula sokak no 43 d 32 ankara"), Text("tual sokak no 34 d 32 ankara")) == 2
+    assert Counted.compared < 28 * 28 / 4
