@@ -216,6 +216,17 @@ def test_every_trusted_text_is_counted(spark):
     assert domain_fit.score_against(docs, docs).where("abs(score) > 1e-12").isEmpty()
 
 
+def test_messages_are_small_and_exact():
+    r = np.random.default_rng(3)
+    terms, width = np.unique(r.integers(0, 1 << 58, 20_000, dtype=np.uint64)), 1 << 58
+    counts = np.where(r.random(2 * len(terms)) < 0.9, 1, r.integers(0, 1 << 40, 2 * len(terms)))
+    cell = domain_fit.pack(terms + np.uint64(width), width, width)
+    assert np.array_equal(domain_fit.unpack(cell), terms >> np.uint64(20) << np.uint64(1) | terms % np.uint64(2))
+    assert np.array_equal(domain_fit.unsqueeze(domain_fit.squeeze(counts)), counts)
+    assert len(cell) < 4 * len(terms) and len(domain_fit.squeeze(np.ones(2 * len(terms)))) < 1000
+    assert len(domain_fit.unpack(domain_fit.pack(terms[:0], 0, width))) == 0
+
+
 # Made-up personal data.
 PERSONAL = ["Mail Bo.X@post.example or bo.x@post.example, call +1 (988) 555-2485 or +1 988 555 2485.", "card 4944339490429605, ip 61.131.143.218",
             "Mrs. Ann Hill met Mr Hill and г-жа Анна Белова", None, "", "version 2.0.1 of 2024-01-02, room 12 345"]
