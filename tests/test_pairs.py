@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from linkwright.operators.allpairs import neighbours_of_all
 from linkwright.operators.blocking import block_pairs, dense_rank_global, equi_pairs, sorted_neighbourhood_pairs
-from linkwright.operators.fullpairs import NoCoverError, _probes, _segments, choose_cover, full_pairs
+from linkwright.operators.fullpairs import NoCoverError, _probes, _segments, choose_cover, full_pairs, levenshtein_candidates
 from linkwright.functions.similarity import cosine_similarity, jaro_winkler, levenshtein_similarity, qgram_similarity
 from linkwright.operators.gramindex import gram_candidates
 from linkwright.sources.stored import store_by_key, stored_block_pairs
@@ -239,3 +239,15 @@ def test_stored_sources_are_not_moved(spark, tmp_path, budget):
             assert plan.split("== Initial Plan ==")[0].count("Exchange hashpartitioning") == 1
     finally:
         spark.sql("DROP TABLE people_by_key")
+
+
+def test_only_similar_texts_leave_the_signature_join(spark):
+    # Made-up numbers: half of each is common to all, and every tenth occurs twice.
+    df = spark.range(110).selectExpr("id", "concat('12345', lpad(cast(pmod(id % 100 * 7919, 100000) as string), 5, '0')) as phone")
+    texts = {r["id"]: r["phone"] for r in df.collect()}
+    near = lambda a, b: levenshtein_similarity(texts[a], texts[b]) >= 0.85
+    want = {(a, b) for a in texts for b in texts if a > b and near(a, b)}
+    found = [tuple(r) for r in levenshtein_candidates(df, None, "phone", "phone", 0.85, pairs_per_task=1000).collect()]
+    assert len(want) >= 10 and set(found) == want
+    both = levenshtein_candidates(df, df, "phone", "phone", 0.85).where("id_l > id_r")
+    assert {tuple(r) for r in both.collect()} == want
