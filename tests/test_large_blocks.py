@@ -66,3 +66,19 @@ def test_frequent_keys_of_several_sources(spark):
     assert narrowed == counts
     assert matches(got, 3.5, False, "comparison") == matches(want, 3.5, False, "comparison")
     assert got.count() < want.count() / 2
+
+
+def test_neighbours_that_cannot_match_are_not_paired(spark):
+    """Made-up records with a key each, all in one state: only the neighbours with the same other fields are compared."""
+    def source(place: int):
+        rows = [(i, f"{4 * i + place:04d}", f"p{i if i % 50 == 0 else 1000 * place + i}@example.test", "nsw", f"person {i}", f"0555{i:06d}") for i in range(300)]
+        df = spark.createDataFrame(rows, "id long, " + ", ".join(f"{f} string" for f in FIELDS))
+        return df.unionByName(df.where("id = 100"))
+
+    sources = [source(1), source(2), source(3)]
+    want, counts = neighbours_of_all(sources, "key", FIELDS, 3)
+    got, narrowed = neighbours_of_all(sources, "key", FIELDS, 3, rules=RULES, min_total=4.0)
+    assert narrowed == counts and min(counts) >= 300
+    kept = matches(want, 4.0, False, "comparison")
+    assert kept.count((0, 100, 100, 4.0)) == 4 and matches(got, 4.0, False, "comparison") == kept
+    assert got.count() < 100 < want.count()
