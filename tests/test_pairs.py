@@ -251,3 +251,19 @@ def test_only_similar_texts_leave_the_signature_join(spark):
     assert len(want) >= 10 and set(found) == want
     both = levenshtein_candidates(df, df, "phone", "phone", 0.85).where("id_l > id_r")
     assert {tuple(r) for r in both.collect()} == want
+
+
+def test_two_needed_overlaps_narrow_each_other(spark):
+    """Made-up firms that share few names: records of one name only meet if their addresses can be similar too."""
+    def firms(start: int):
+        streets = [f"{chr(97 + i % 26) * 3}{chr(97 + i // 26) * 3} road {i}" for i in range(200)]
+        rows = [(start + i, ["nordic steel works", "steel works nordic", "harbour bakery"][i % 3], street) for i, street in enumerate(streets)]
+        return rows + [(start + 900, None, "road 1"), (start + 901, "harbour bakery", None), (start + 5, "harbour bakery", streets[8])]
+
+    left, right = firms(0), firms(1000)
+    rules = (RuleSpec("name", "string", "qgram", 0.7), RuleSpec("key", "string", "qgram", 0.75))
+    frames = [spark.createDataFrame(rows, "id long, name string, key string") for rows in (left, right)]
+    pairs = full_pairs(*frames, rules, ["name", "key"], min_total=2.0)
+    got = {(r["id_l"], r["l_key"], r["id_r"], r["r_key"]) for r in pairs.collect()}
+    want = {(a[0], a[2], b[0], b[2]) for a in left for b in right if qgram_similarity(a[1], b[1]) >= 0.7 and qgram_similarity(a[2], b[2]) >= 0.75}
+    assert len(want) >= 200 and want <= got and len(got) < 10 * len(want)
