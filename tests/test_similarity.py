@@ -1,6 +1,7 @@
 """Comparators: literal values, laws, and Spark columns against the kernels."""
 
 import math
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -142,3 +143,13 @@ def test_swap_distance_takes_few_steps_per_character():
 
     assert sim.osa_distance(Text("tula sokak no 43 d 32 ankara"), Text("tual sokak no 34 d 32 ankara")) == 2
     assert Counted.compared < 28 * 28 / 4
+
+
+def test_letters_never_rule_out_a_similar_text(spark):
+    draw = random.Random(3)
+    texts = ["", "a", "aa", "martha", "marhta", "日本語 text", "😀😀 b", "dixon"] + ["".join(draw.choice("abcdeé 😀") for _ in range(draw.randrange(1, 12))) for _ in range(60)]
+    df = spark.createDataFrame([(t,) for t in texts], "a string")
+    pairs = df.crossJoin(df.withColumnRenamed("a", "b"))
+    rows = pairs.select("a", "b", sim.jaro_winkler_reach(F.col("a"), F.col("b"), sim.letters(F.col("a")), sim.letters(F.col("b"))).alias("reach")).collect()
+    assert all(r["reach"] >= sim.jaro_winkler(r["a"], r["b"]) - 1e-12 for r in rows)
+    assert next(r["reach"] for r in rows if (r["a"], r["b"]) == ("martha", "dixon")) < 0.85
