@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from linkwright.functions import similarity as sim
 from linkwright.operators import classify as clf
+from linkwright.operators.blockcompare import ComparedBlocks
 from linkwright.operators.blocking import block_pairs
 from linkwright.operators.clusters import clusters_with_singletons
 from linkwright.plans import jobs
@@ -129,14 +130,13 @@ def compare_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- unsupervised classifiers ----------------------------------------------
 
-def _link_scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All candidate links with their features, computed once (the model is
-    fitted on them and then applied to them)."""
-    a, b = _both(spark, data_dir)
-    return checkpoint(jobs.scored_pairs(a, b, BLOCK_GIVEN_NAME, RULES))
+FEATURE_NAMES = [r.name for r in RULES]
 
 
-FEATURE_NAMES = [r.name for r in RULES]
+def _link_blocks(spark: SparkSession, data_dir: str) -> tuple[ComparedBlocks, DataFrame]:
+    """All candidate links, and how many there are of each feature vector."""
+    blocks = ComparedBlocks(*_both(spark, data_dir), list(BLOCK_GIVEN_NAME.key), RULES)
+    return blocks, checkpoint(blocks.counts())
 
 
 def ecm_classify(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,10 +149,17 @@ def ecm_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ecm_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted m and u per feature, the prior, and the rounds run."""
-    model = clf.fit_ecm(_link_scored(spark, data_dir), FEATURE_NAMES)
+    model = clf.fit_ecm(_link_blocks(spark, data_dir)[1], FEATURE_NAMES, pairs="_n")
     return clf.ecm_parameters(model, spark)
 
 
+def _link_scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All candidate links with their features, computed once (the model is
+    fitted on them and then applied to them)."""
+    a, b = _both(spark, data_dir)
+    return checkpoint(jobs.scored_pairs(a, b, BLOCK_GIVEN_NAME, RULES))
+
+
 def kmeans_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches by two-centre k-means over the six 0/1 features."""
     scored = _link_scored(spark, data_dir)
