@@ -139,11 +139,19 @@ def _link_blocks(spark: SparkSession, data_dir: str) -> tuple[ComparedBlocks, Da
     return blocks, checkpoint(blocks.counts())
 
 
+def _links_like(blocks: ComparedBlocks, vectors: DataFrame) -> DataFrame:
+    """The candidate links with one of ``vectors`` (at most 2^6), and maybe others."""
+    wanted = {tuple(int(v) for v in r) for r in vectors.select(*FEATURE_NAMES).collect()}
+    least = min((sum(v) for v in wanted), default=len(RULES))
+    return blocks.pairs(wanted.__contains__, min_total=float(least))
+
+
 def ecm_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches by expectation-maximisation: posterior >= 0.5."""
-    scored = _link_scored(spark, data_dir)
-    model = clf.fit_ecm(scored, FEATURE_NAMES)
-    out = clf.apply_ecm(scored, model).where("is_match")
+    blocks, vectors = _link_blocks(spark, data_dir)
+    model = clf.fit_ecm(vectors, FEATURE_NAMES, pairs="_n")
+    links = _links_like(blocks, clf.apply_ecm(vectors, model).where("is_match"))
+    out = clf.apply_ecm(links, model).where("is_match")
     return _link_ids(out).select("rec_id_a", "rec_id_b", "posterior", "total_score")
 
 
