@@ -161,18 +161,12 @@ def ecm_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clf.ecm_parameters(model, spark)
 
 
-def _link_scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All candidate links with their features, computed once (the model is
-    fitted on them and then applied to them)."""
-    a, b = _both(spark, data_dir)
-    return checkpoint(jobs.scored_pairs(a, b, BLOCK_GIVEN_NAME, RULES))
-
-
 def kmeans_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches by two-centre k-means over the six 0/1 features."""
-    scored = _link_scored(spark, data_dir)
-    model = clf.fit_kmeans(scored, FEATURE_NAMES, binary=True)
-    out = clf.apply_kmeans(scored, model).where("is_match")
+    blocks, vectors = _link_blocks(spark, data_dir)
+    model = clf.fit_kmeans(vectors, FEATURE_NAMES, binary=True, pairs="_n")
+    links = _links_like(blocks, clf.apply_kmeans(vectors, model).where("is_match"))
+    out = clf.apply_kmeans(links, model).where("is_match")
     return _link_ids(out).select("rec_id_a", "rec_id_b", "total_score")
 
 
