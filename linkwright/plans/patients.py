@@ -96,14 +96,18 @@ TOP_N = 5
 def top_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best links (total > 3) with both names and birth dates.
 
-    A top-k: each task keeps its best five, then the five best of those.
+    A top-k: each task keeps its best five, then the five best of those.  Links that
+    agree on every field come first and are quick to find; the others are looked for
+    only if those are too few.
     """
     a, b = _both(spark, data_dir)
-    kept = jobs.apply_classifier(jobs.scored_pairs(a, b, BLOCK_GIVEN_NAME, RULES, prune_to=MORE_THAN_THREE),
-                                 RULES, MORE_THAN_THREE)
-    best = (_link_ids(kept).select("rec_id_a", "rec_id_b", "total_score")
-            .orderBy(F.col("total_score").desc(), "rec_id_a", "rec_id_b").limit(TOP_N))
-    rows = best.collect()
+    for cut in (ClassifierSpec("sum_at_least", float(len(RULES))), MORE_THAN_THREE):
+        kept = jobs.apply_classifier(jobs.scored_pairs(a, b, BLOCK_GIVEN_NAME, RULES, prune_to=cut), RULES, cut)
+        best = (_link_ids(kept).select("rec_id_a", "rec_id_b", "total_score")
+                .orderBy(F.col("total_score").desc(), "rec_id_a", "rec_id_b").limit(TOP_N))
+        rows = best.collect()
+        if len(rows) == TOP_N:
+            break
     ranked_rows = [(i + 1, r["rec_id_a"], r["rec_id_b"], r["total_score"]) for i, r in enumerate(rows)]
     top = spark.createDataFrame(ranked_rows, "rank int, rec_id_a string, rec_id_b string, total_score double")
     show = ["given_name", "surname", "date_of_birth"]

@@ -153,6 +153,21 @@ def test_top_matches(spark, odd):
     assert all(r["a_given_name"] == r["b_given_name"] for r in got)
 
 
+@pytest.mark.parametrize("alike, searches", [(6, 1), (3, 2)])
+def test_top_matches_look_for_lesser_links_only_if_needed(spark, tmp_path, monkeypatch, alike, searches):
+    # Made-up persons: the first ones agree on every field, the others differ in the date of birth.
+    rows = lambda side: spark.range(8).selectExpr(
+        f"concat('{side}', id) AS rec_id", "'ann' AS given_name", "concat('sur', id) AS surname", "concat(id * 1111, ' road') AS address_1", "concat('town', id) AS suburb",
+        "'1234' AS postcode", "'abc' AS state", f"date_add(DATE'1990-01-01', int(id) + IF(id < {alike}, 0, {'100' if side == 'b' else '0'})) AS date_of_birth")
+    rows("a").write.parquet(f"{tmp_path}/patients.parquet")
+    rows("b").write.parquet(f"{tmp_path}/patient_registry.parquet")
+    asked, search = [], patients.jobs.scored_pairs
+    monkeypatch.setattr(patients.jobs, "scored_pairs", lambda *args, **kw: asked.append(kw["prune_to"].threshold) or search(*args, **kw))
+    got = [(r["rank"], r["rec_id_a"], r["total_score"]) for r in patients.top_matches(spark, str(tmp_path)).collect()]
+    assert [r[2] for r in sorted(got)] == ([6.0] * alike + [5.0] * 5)[:5]
+    assert asked == [6.0, 3.0][:searches]
+
+
 # --- CRM -------------------------------------------------------------------------
 
 def test_dedup_confidence_of_all_candidates(spark, odd):
